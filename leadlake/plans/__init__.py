@@ -42,7 +42,11 @@ def reference_sql(name: str) -> str:
         order.append(n)
 
     visit(name)
-    body = lambda n: _REF.sub(lambda m: m.group(1) + "_q", _raw_sql(n).strip().rstrip(";"))
+    def body(n: str) -> str:
+        text = "\n".join(ln for ln in _raw_sql(n).splitlines()
+                         if not ln.lstrip().startswith("--"))
+        return _REF.sub(lambda m: m.group(1) + "_q", text.strip().rstrip(";"))
+
     ctes = [f"{n}_q AS (\n{body(n)}\n)" for n in order[:-1]]
     main = body(name)
     if not ctes:
