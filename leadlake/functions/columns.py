@@ -106,8 +106,3 @@ def encode_record(*cols) -> Column:
 def to_ntz(c) -> Column:
     """Feed time text (``YYYY-MM-DD HH:MM:SS[.ffffff]``) to ``timestamp_ntz``; bad text is NULL."""
     return _c(c).try_cast("timestamp_ntz")
-
-
-def row_hash(*cols) -> Column:
-    """A deterministic 64-bit hash of whole rows, used as the last tie-breaker."""
-    return F.xxhash64(*cols)

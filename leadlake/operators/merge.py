@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.functions.columns import row_hash
 from leadlake.operators.dedup import flag_later_in_group, latest, nulls_first_key
 from leadlake.spec import RUN_ID, RUN_TS, EntitySpec
 
@@ -21,14 +20,14 @@ def version_order(spec: EntitySpec):
     """Total order of versions of one key, newest first.
 
     Greatest version, NULL last; then the later run; then the more complete
-    row (a copy landed twice in one run with values lost wins less often than
-    the full copy); then a hash of the row's content, so that equal rows tie
-    harmlessly and any grouping of runs into merges picks the same winner.
+    row (a copy landed twice in one run with values lost loses to the full
+    copy); then the row's content column by column, so that any grouping of
+    runs into merges, and any engine, picks the same winner.
     """
-    content = [F.col(c) for c in spec.column_names] + [F.col(RUN_ID)]
     filled = sum(F.col(c).isNotNull().cast("int") for c in spec.column_names)
+    content = [F.col(c).desc_nulls_last() for c in spec.column_names]
     return [F.col(spec.version).desc_nulls_last(), F.col(RUN_TS).desc_nulls_last(),
-            filled.desc(), row_hash(*content).desc()]
+            filled.desc(), *content, F.col(RUN_ID).desc_nulls_last()]
 
 
 def flag_repeats(df: DataFrame, spec: EntitySpec) -> DataFrame:

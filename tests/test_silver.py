@@ -2,15 +2,13 @@ import pytest
 
 from leadlake.plans import reference_sql, silver
 from leadlake.spec import ENTITIES
-from tests.oracle import assert_same, tied_keys_sql
+from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("name", list(ENTITIES))
 def test_silver_matches_reference(spark, sf01, name):
-    spec = ENTITIES[name]
     df = getattr(silver, f"silver_{name}")(spark, sf01)
-    assert_same(df, reference_sql(f"silver_{name}"), sf01, key=spec.key,
-                skip_keys_sql=tied_keys_sql(name, spec.key, spec.version, spec.column_names))
+    assert_same(df, reference_sql(f"silver_{name}"), sf01)
 
 
 def test_refund_repeat_summary(spark, sf01):
