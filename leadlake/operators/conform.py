@@ -62,3 +62,13 @@ def stamp(df: DataFrame, spec: EntitySpec, now) -> DataFrame:
         "source": F.lit(spec.source),
         "ingested_datetime": ingest_time(now),
     })
+
+
+def refine(df: DataFrame, spec: EntitySpec, extra=None) -> DataFrame:
+    """The per-table cleaning step: :func:`conform`, then an optional user transform.
+
+    ``extra`` is any ``DataFrame -> DataFrame`` function (for instance a
+    table-specific rule); tables without one are only conformed.
+    """
+    out = conform(df, spec)
+    return out if extra is None else out.transform(extra)
