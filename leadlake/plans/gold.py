@@ -380,15 +380,15 @@ def session_attendance_rates_df(sessions: DataFrame, attendance: DataFrame) -> D
 
 def churn_signals_df(fact_payments: DataFrame, refunds: DataFrame, attendance: DataFrame) -> DataFrame:
     """Refund bands of paying users with their attendance before the first refund."""
-    payers = (fact_payments.where((F.col("payment_status") == PAID) & F.col("user_id").isNotNull())
-              .select("user_id").distinct())
-    money = (fact_payments.where(F.col("user_id").isNotNull()).groupBy("user_id")
-             .agg(F.sum("paid_amount").alias("paid"), F.sum("refund_total").alias("refunded")))
-    owner = fact_payments.select("payment_id", F.col("user_id").alias("_owner"))
-    first_refund = (refunds.where(F.col("payment_id").isNotNull()).join(owner, "payment_id")
-                    .groupBy(F.col("_owner").alias("user_id"))
-                    .agg(F.min("refund_datetime").alias("first_refund")))
-    users = payers.join(money, "user_id", "left").join(first_refund, "user_id", "left")
+    facts = fact_payments.where(F.col("user_id").isNotNull())
+    users = (facts.groupBy("user_id")
+             .agg(F.sum("paid_amount").alias("paid"), F.sum("refund_total").alias("refunded"),
+                  F.max(F.col("payment_status") == PAID).alias("has_paid"))
+             .where("has_paid").drop("has_paid"))
+    first_refund = (refunds.where(F.col("payment_id").isNotNull())
+                    .join(facts.select("payment_id", "user_id"), "payment_id")
+                    .groupBy("user_id").agg(F.min("refund_datetime").alias("first_refund")))
+    users = users.join(first_refund, "user_id", "left")
     att = (attendance.where(F.col("user_id").isNotNull())
            .join(users.select("user_id", "first_refund"), "user_id")
            .where(F.col("first_refund").isNull() | (F.col("joined_at") < F.col("first_refund")))
@@ -428,8 +428,10 @@ def touches_before_payment_df(activities, current_payments, opportunities, curre
 def touch_attribution_df(activities: DataFrame, current_payments: DataFrame) -> DataFrame:
     """First-touch, last-touch and linear credit of campaigns for paying users.
 
-    Touches are first combined per ``(user, campaign)``, so a user with a huge
-    number of touches shrinks to a handful of rows before any per-user step.
+    Touches are first combined per ``(user, campaign)`` (count, earliest and
+    latest touch), so a user with a huge number of touches shrinks to a handful
+    of rows; per user the first and last touches and the total follow from
+    those rows, and one final aggregate per campaign sums the credit.
     """
     first = paid_times(current_payments).select("user_id", "first_paid")
     touches = (activities.where(F.col("campaign_id").isNotNull())
@@ -440,21 +442,16 @@ def touch_attribution_df(activities: DataFrame, current_payments: DataFrame) ->
                             F.col("campaign_id").alias("c"))
     per_pair = (touches.groupBy("user_id", "campaign_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(tkey()).alias("lo"), F.max(tkey()).alias("hi")))
-    per_user = (per_pair.groupBy("user_id")
-                .agg(F.sum("n").alias("total"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    credit = (per_pair.join(per_user.select("user_id", "total"), "user_id")
-              .groupBy("campaign_id")
-              .agg(F.sum(F.col("n") / F.col("total")).alias("linear_credit"),
-                   F.sum("n").alias("touches")))
-    firsts = per_user.groupBy(F.col("lo.c").alias("campaign_id")).agg(
-        F.count(F.lit(1)).alias("first_touch_users"))
-    lasts = per_user.groupBy(F.col("hi.c").alias("campaign_id")).agg(
-        F.count(F.lit(1)).alias("last_touch_users"))
-    return (credit.join(firsts, "campaign_id", "left").join(lasts, "campaign_id", "left")
-            .select("campaign_id",
-                    F.coalesce("first_touch_users", F.lit(0)).alias("first_touch_users"),
-                    F.coalesce("last_touch_users", F.lit(0)).alias("last_touch_users"),
-                    F.col("linear_credit").cast("double").alias("linear_credit"), "touches"))
+    per_user = Window.partitionBy("user_id")
+    pairs = per_pair.select(
+        "campaign_id", "n", F.sum("n").over(per_user).alias("total"),
+        (F.col("lo") == F.min("lo").over(per_user)).alias("is_first"),
+        (F.col("hi") == F.max("hi").over(per_user)).alias("is_last"))
+    return (pairs.groupBy("campaign_id")
+            .agg(F.count_if("is_first").alias("first_touch_users"),
+                 F.count_if("is_last").alias("last_touch_users"),
+                 F.sum(F.col("n") / F.col("total")).cast("double").alias("linear_credit"),
+                 F.sum("n").alias("touches")))
 
 
 def payment_retry_outcomes_df(lines: DataFrame, current_payments: DataFrame) -> DataFrame:
