@@ -88,3 +88,29 @@ def as_of(facts: DataFrame, versions: DataFrame, by: str, at: str, start: str,
             [F.col(f"_v_pref{i}").desc_nulls_last() for i in range(len(prefer))]
     best = latest(joined, ["_fact_id"], order)
     return best.select(*facts.columns, *[F.col(f"_v_{c}").alias(c) for c in take])
+
+
+def as_of_interval(facts: DataFrame, versions: DataFrame, by: str, at: str, start: str,
+                   end: str, take: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """For each fact, the version valid at ``at`` (``start <= at < end``, NULL end open):
+    latest start first, then greatest ``prefer``. Facts with none get NULLs.
+
+    Fast path: the skew-proof :func:`latest_version_before` takes the latest
+    version started at or before the fact. When that version is still valid it
+    is the answer (no valid version starts later). Facts whose candidate had
+    already ended (possible when a key's versions leave gaps, such as an
+    opportunity moving to another user) are resolved exactly by the interval
+    join :func:`as_of`, which then only sees those few facts.
+    """
+    from leadlake.operators.ranking import latest_version_before
+
+    extra = [c for c in (start, end) if c not in take]
+    fast = latest_version_before(facts, versions.withColumn("_has", F.lit(True)), by, at, start,
+                                 [*take, *extra, "_has"], prefer)
+    valid = F.col("_has").isNull() | F.col(end).isNull() | (F.col(at) < F.col(end))
+    done = fast.where(valid).select(*facts.columns, *take)
+    rest = fast.where(~valid).select(*facts.columns).withColumn(
+        "_fact_id", F.monotonically_increasing_id())
+    exact = as_of(rest, versions, by=by, at=at, start=start, end=end, take=list(take),
+                  prefer=[F.col(p) for p in prefer]).drop("_fact_id")
+    return done.unionByName(exact)

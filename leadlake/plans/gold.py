@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.columns import to_local
 from leadlake.operators.dedup import latest
-from leadlake.operators.history import as_of, observations, scd2
+from leadlake.operators.history import as_of_interval, observations, scd2
 from leadlake.operators.ranking import sequence_within, with_previous
 from leadlake.plans import inputs
 
@@ -327,10 +327,10 @@ def counselor_call_stats_df(calls: DataFrame) -> DataFrame:
 def calls_by_team_df(calls: DataFrame, counselor_dim: DataFrame) -> DataFrame:
     """Calls credited to the team their counselor was in at call time (as-of the history)."""
     rows = (calls.where(F.col("counselor_id").isNotNull() & F.col("call_datetime").isNotNull())
-            .select(F.col("call_id").alias("_fact_id"), "counselor_id", "call_datetime",
-                    "call_outcome"))
-    matched = as_of(rows, counselor_dim, by="counselor_id", at="call_datetime",
-                    start="effective_start_date", end="effective_end_date", take=["team_name"])
+            .select("call_id", "counselor_id", "call_datetime", "call_outcome"))
+    matched = as_of_interval(rows, counselor_dim, by="counselor_id", at="call_datetime",
+                             start="effective_start_date", end="effective_end_date",
+                             take=["team_name"])
     return (matched.groupBy(F.col("team_name").alias("team"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count_if(F.col("call_outcome") == "CONNECTED").alias("connected"),
@@ -345,11 +345,10 @@ def counselor_at_payment_df(current_payments: DataFrame, conformed_opps_unshifte
     versions = obs.select("opportunity_id", "user_id", "assigned_counselor_id",
                           F.col("updated_at").alias("start"),
                           F.lead("updated_at").over(nxt).alias("end"))
-    facts = current_payments.select(F.col("payment_id").alias("_fact_id"), "payment_id",
-                                    "user_id", "payment_datetime")
-    matched = as_of(facts, versions, by="user_id", at="payment_datetime", start="start",
-                    end="end", take=["opportunity_id", "assigned_counselor_id"],
-                    prefer=[F.col("opportunity_id")])
+    facts = current_payments.select("payment_id", "user_id", "payment_datetime")
+    matched = as_of_interval(facts, versions.withColumn("_opp", F.col("opportunity_id")),
+                             by="user_id", at="payment_datetime", start="start", end="end",
+                             take=["opportunity_id", "assigned_counselor_id"], prefer=["_opp"])
     return matched.select("payment_id", "user_id", "payment_datetime", "opportunity_id",
                           F.col("assigned_counselor_id").alias("counselor_id"))
 

@@ -191,3 +191,37 @@ def test_to_local_keeps_ntz(spark):
     df = spark.createDataFrame([(T(2024, 1, 1, 20),)], "t timestamp_ntz").select(to_local("t").alias("x"))
     assert df.schema["x"].dataType.simpleString() == "timestamp_ntz"
     assert df.first().x == T(2024, 1, 2, 1, 30)
+
+
+def test_as_of_interval_matches_brute_force_with_gaps_and_a_hot_key(spark):
+    import random
+
+    from leadlake.operators.history import as_of_interval
+
+    rnd = random.Random(11)
+    t0 = T(2024, 1, 1)
+    # versions of opportunities; an opportunity may move between users, leaving gaps
+    versions = []
+    for opp in range(40):
+        t = t0
+        for _ in range(rnd.randint(1, 5)):
+            t = t + dt.timedelta(hours=rnd.randint(1, 50))
+            versions.append((opp, rnd.choice([1, 1, 1, 2, 3]), t, rnd.randint(500, 505)))
+    ends = {}
+    for opp in range(40):
+        vs = sorted(v for v in versions if v[0] == opp)
+        for a, b in zip(vs, vs[1:] + [None]):
+            ends[(a[0], a[2])] = None if b is None else b[2]
+    vrows = [(o, u, s, ends[(o, s)], c) for o, u, s, c in versions]
+    facts = [(i, rnd.choice([1, 1, 1, 2, 4, None]), t0 + dt.timedelta(hours=rnd.randint(-5, 260)))
+             for i in range(1500)]
+    V = spark.createDataFrame(vrows, "opportunity_id int, user_id int, s timestamp_ntz, e timestamp_ntz, c int")
+    Fd = spark.createDataFrame(facts, "fid int, user_id int, t timestamp_ntz")
+    got = {r.fid: (r.opportunity_id, r.c) for r in as_of_interval(
+        Fd, V.withColumn("p", F.col("opportunity_id")), "user_id", "t", "s", "e",
+        ["opportunity_id", "c"], ["p"]).collect()}
+    assert len(got) == len(facts)
+    for fid, u, t in facts:
+        cand = [v for v in vrows if u is not None and v[1] == u and v[2] <= t and (v[3] is None or t < v[3])]
+        want = max(cand, key=lambda v: (v[2], v[0])) if cand else None
+        assert got[fid] == ((want[0], want[4]) if want else (None, None)), fid
