@@ -87,37 +87,54 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def next_run_after(runs: DataFrame) -> DataFrame:
+    """Per calendar day ``d`` (from the first to the last run day): the sorted run
+    times on that day and the first run time after it.
+
+    One row per day: the table grows with the calendar span, not with the data,
+    so it is broadcast to the rows that look up their next run.
+    """
+    days = (runs.groupBy(F.to_date("_rt").alias("d"))
+            .agg(F.sort_array(F.collect_list("_rt")).alias("rts")))
+    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
+    # one row per calendar day: a small, bounded table, so a global ordering is cheap
+    later = Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (calendar.join(days, "d", "left")
+            .withColumn("next_day_run", F.last(F.col("rts")[0], ignorenulls=True).over(later)))
+
+
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     """Row versions that landed in a later run than the first run that could carry them.
 
     A version is late when a run started strictly between its version time and
     the run that landed it, and no earlier landing of the same key and version
-    exists. Runs are one per extraction (a calendar-bounded list), so the run
-    list is broadcast behind a size check and probed with a semi-join.
+    exists: that is, when the first run after the version time started before
+    the landing run. The first run after a time comes from an equi-join on the
+    calendar day with :func:`next_run_after`.
     """
     tables = {n: read_table(spark, root, n) for n in ENTITIES}
-    runs = _union([t.select(RUN_ID, RUN_TS) for t in tables.values()]).distinct()
-    run_times = runs.select(F.col(RUN_TS).alias("_rt")).distinct()
-    n_runs = run_times.count()
-    if n_runs <= 1_000_000:
-        run_times = F.broadcast(run_times)
+    runs = _union([t.select(F.col(RUN_TS).alias("_rt")) for t in tables.values()]).distinct()
+    # one row per calendar day: materialised once, then broadcast to every table
+    lookup = next_run_after(runs).checkpoint(eager=True)
+    bounds = lookup.agg(F.min(F.col("rts")[0]).alias("first_run"), F.max("d").alias("last_day")).first()
     parts = []
     for name, spec in ENTITIES.items():
         df = tables[name]
         k, v = F.col(spec.key), F.col(spec.version)
         first = F.min(RUN_TS).over(Window.partitionBy(spec.key, spec.version))
-        cand = (df.where(k.isNotNull() & v.isNotNull())
-                  .withColumn("_first", first)
-                  .where(F.col(RUN_TS) == F.col("_first"))
-                  .select(spec.version, RUN_TS))
-        late = cand.join(run_times, (F.col("_rt") > v) & (F.col("_rt") < F.col(RUN_TS)), "left_semi")
-        late_stats = late.agg(F.count(F.lit(1)).alias("n"),
-                              F.max(F.timestamp_diff("MICROSECOND", v, F.col(RUN_TS))
-                                    / F.lit(3_600_000_000.0)).alias("h"))
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows",
-            late_stats.select("n").scalar().alias("late_rows"),
-            late_stats.select("h").scalar().alias("max_late_hours")))
+        rows = df.select(k.isNotNull().alias("_k"), v.alias("_v"), F.col(RUN_TS).alias("_landed"),
+                         F.when(k.isNotNull() & v.isNotNull(), first).alias("_first"))
+        found = rows.join(F.broadcast(lookup), F.to_date("_v") == F.col("d"), "left")
+        same_day = F.try_element_at(F.filter("rts", lambda x: x > F.col("_v")), F.lit(1))
+        nxt = (F.when(F.col("d").isNotNull(), F.coalesce(same_day, F.col("next_day_run")))
+               .when(F.to_date("_v") > F.lit(bounds["last_day"]), F.lit(None))
+               .otherwise(F.lit(bounds["first_run"])))
+        late = (F.col("_landed") == F.col("_first")) & (nxt < F.col("_landed"))
+        hours = F.timestamp_diff("MICROSECOND", F.col("_v"), F.col("_landed")) / F.lit(3_600_000_000.0)
+        parts.append(found.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                               F.count_if(late).alias("late_rows"),
+                               F.max(F.when(late, hours)).alias("max_late_hours")))
     return _union(parts)
 
 
