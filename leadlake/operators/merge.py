@@ -42,15 +42,35 @@ def flag_repeats(df: DataFrame, spec: EntitySpec) -> DataFrame:
     return flag_later_in_group(base, spec.repeat_group, order, spec.key, out)
 
 
-def upsert(current: DataFrame | None, changes: DataFrame, spec: EntitySpec) -> DataFrame:
+#: Most distinct changed keys broadcast to split a snapshot into touched and untouched rows.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def upsert(current: DataFrame | None, changes: DataFrame, spec: EntitySpec,
+           max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Fold conformed, stamped ``changes`` into the ``current`` snapshot.
 
     Latest version per key wins; inserts and updates only, never deletes.
-    Repeat flags, where the spec has them, are recomputed over the whole result
-    because a late row can change an older row's flag.
+    When the changes touch few keys (checked against ``max_broadcast_keys``),
+    their keys are broadcast: untouched snapshot rows pass straight through
+    without a shuffle and only touched keys are ranked. Otherwise the whole
+    union is ranked in one shuffle. Repeat flags, where the spec has them, are
+    recomputed over the whole result because a late row can change an older
+    row's flag.
     """
-    merged = changes if current is None else union_evolving(current, changes)
-    snap = latest(merged, [spec.key], version_order(spec))
+    order = version_order(spec)
+    if current is None:
+        snap = latest(changes, [spec.key], order)
+    else:
+        keys = changes.select(spec.key).distinct()
+        if keys.count() <= max_broadcast_keys:
+            keys = F.broadcast(keys)
+            touched = current.join(keys, spec.key, "left_semi")
+            untouched = current.join(keys, spec.key, "left_anti")
+            snap = union_evolving(untouched, latest(union_evolving(touched, changes),
+                                                    [spec.key], order))
+        else:
+            snap = latest(union_evolving(current, changes), [spec.key], order)
     if spec.repeat_group:
         snap = flag_repeats(snap, spec)
     return snap

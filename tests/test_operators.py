@@ -225,3 +225,20 @@ def test_as_of_interval_matches_brute_force_with_gaps_and_a_hot_key(spark):
         cand = [v for v in vrows if u is not None and v[1] == u and v[2] <= t and (v[3] is None or t < v[3])]
         want = max(cand, key=lambda v: (v[2], v[0])) if cand else None
         assert got[fid] == ((want[0], want[4]) if want else (None, None)), fid
+
+
+def test_upsert_paths_agree(spark, sf001):
+    from leadlake.operators.conform import conform, stamp
+    from leadlake.operators.merge import upsert
+    from leadlake.sources.landed import read_table
+
+    spec = ENTITIES["refunds"]
+    landed = read_table(spark, sf001, "refunds")
+    cut = landed.agg(F.percentile_approx("run_timestamp", 0.7)).first()[0]
+    prep = lambda df: stamp(conform(df, spec), spec, T(2025, 1, 1))
+    base = upsert(None, prep(landed.where(F.col("run_timestamp") <= cut)), spec)
+    new = prep(landed.where(F.col("run_timestamp") > cut))
+    narrow = upsert(base, new, spec)
+    wide = upsert(base, new, spec, max_broadcast_keys=0)
+    assert sorted(narrow.collect()) == sorted(wide.collect())
+    assert sorted(wide.collect()) == sorted(upsert(None, prep(landed), spec).collect())
