@@ -65,6 +65,11 @@ def date_parts(ts) -> dict[str, Column]:
             "day": F.date_format(t, "dd"), "hour": F.date_format(t, "HH")}
 
 
+def decode_object_key(key) -> Column:
+    """An object key as storage events carry it (form-encoded: ``%2F``, ``+`` for space)."""
+    return F.url_decode(_c(key))
+
+
 def object_base_name(key) -> Column:
     """The part of an object key after its last ``/``."""
     return F.substring_index(_c(key), "/", -1)

@@ -46,3 +46,22 @@ def feed_land_hourly(spark: SparkSession, root: str) -> DataFrame:
     target = f"{work_root(spark, 'landing')}/feeds"
     land_hourly(deliveries(spark, root), target)
     return read_landed_feeds(spark, target)
+
+
+def run_feeds(spark: SparkSession, endpoints: dict[str, list[str]], send,
+              limit: int = 1000) -> DataFrame:
+    """Fetch each feed's endpoints on the executors and deliver the records in chunks.
+
+    ``endpoints`` maps an entity (``payments``, ``campaigns``) to its URLs;
+    ``send(entity, lines) -> rejected`` is the delivery client. Returns one
+    result row per delivered chunk.
+    """
+    from leadlake.sinks.delivery import deliver
+    from leadlake.sources.rest import read_feed
+
+    results = [deliver(read_feed(spark, urls, entity, limit), send)
+               for entity, urls in endpoints.items()]
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out

@@ -33,3 +33,36 @@ def test_csv_keeps_awkward_values_and_aligns_headers(spark, scratch):
     r = {row.id: row for row in both.collect()}
     assert r[100].x == "new" and r[100].y == "y-value"
     assert r[0].y is None and r[0].x == 'say "hi", ok'
+
+
+def test_landed_feed_files_read_back_as_delivered_lines(spark, sf001, scratch):
+    from leadlake.sinks.bronze import land_hourly
+    from leadlake.sources.bronze import read_feed_files
+
+    sent = landing.deliveries(spark, sf001)
+    land_hourly(sent, f"{scratch}/feeds")
+    back = read_feed_files(spark, f"{scratch}/feeds")
+    assert sorted(r.line for r in back.collect()) == sorted(r.line for r in sent.collect())
+    keys = {r.object_key.split("/")[0] for r in back.collect()}
+    assert keys == {"entity=payments", "entity=campaigns"}
+
+
+def test_run_feeds_fetches_and_delivers(spark, scratch):
+    import json
+    import os
+
+    # made-up endpoint bodies for the test, served as file:// URLs
+    urls = []
+    for i, n in enumerate((3, 700)):
+        path = os.path.join(scratch, f"body{i}.json")
+        with open(path, "w") as fh:
+            json.dump([{"payment_id": k if k % 100 else None, "amount": 5} for k in range(n)], fh)
+        urls.append("file://" + path)
+
+    def send(entity, lines):
+        return sum(1 for ln in lines if json.loads(ln)["payment_id"] is None)
+
+    res = landing.run_feeds(spark, {"payments": urls}, send).collect()
+    assert all(r.records <= 500 for r in res)
+    assert sum(r.records for r in res) == 703
+    assert sum(r.failed for r in res) == 1 + 7
