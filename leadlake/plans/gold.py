@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.columns import to_local
-from leadlake.operators.dedup import latest
 from leadlake.operators.history import as_of_interval, observations, scd2
 from leadlake.operators.ranking import sequence_within, with_previous
 from leadlake.plans import inputs
