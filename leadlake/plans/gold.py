@@ -798,3 +798,28 @@ def dim_users_scd2_incremental(spark: SparkSession, root: str) -> DataFrame:
     from leadlake.session import work_root
     return users_scd2_incremental(inputs.conformed(spark, root, "users"),
                                   work_root(spark, "dim-users"))
+
+
+def refund_lag_report_df(fact_payments: DataFrame, current_payments: DataFrame,
+                         refunds: DataFrame) -> DataFrame:
+    """Days from payment to refund per payment mode, over refunds of known payments.
+
+    Both times are local wall time. Refunds dated before their payment count
+    separately (their lag is negative and left in the mean).
+    """
+    pay = (fact_payments.select("payment_id", "payment_datetime")
+           .join(current_payments.select("payment_id", "payment_mode"), "payment_id"))
+    lag_days = F.timestamp_diff("MICROSECOND", F.col("payment_datetime"), F.col("refund_datetime")) \
+        / F.lit(86_400_000_000.0)
+    return (refunds.where(F.col("payment_id").isNotNull()).select("payment_id", "refund_datetime")
+            .join(pay, "payment_id")
+            .groupBy("payment_mode")
+            .agg(F.count(F.lit(1)).alias("refunds"), F.avg(lag_days).alias("avg_lag_days"),
+                 F.max(lag_days).alias("max_lag_days"),
+                 F.count_if(lag_days < 0).alias("refunds_before_payment")))
+
+
+def refund_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """How long after payment refunds arrive, per payment mode."""
+    return refund_lag_report_df(fact_payments(spark, root), inputs.payments(spark, root),
+                                _s(spark, root, "refunds"))
