@@ -108,4 +108,6 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     feats = churn_features(gold.fact_payments(spark, root), s("calls"),
                            s("session_attendance"), s("activities"))
     # the model makes several passes over the features: cut the lineage once
+    from leadlake.session import checkpoint_root
+    checkpoint_root(spark)
     return train_and_score(feats.checkpoint(eager=True))
