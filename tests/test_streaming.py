@@ -58,3 +58,17 @@ def test_feed_stream_equals_current_snapshot(spark, sf001, scratch):
     # one output per file holding at least one valid record; files of blank or broken lines only have none
     with_records = feeds.records(lines, "payments").select("object_key").distinct().count()
     assert per_file.select("batch_id").distinct().count() == with_records
+
+
+def test_landing_stream_writes_each_record_once(spark, sf001, scratch):
+    from leadlake.plans import landing
+    from leadlake.streaming.landing_stream import start_landing
+
+    sent = landing.deliveries(spark, sf001)
+    sent.repartition(4).write.parquet(f"{scratch}/in")
+    stream = (spark.readStream.schema("entity string, arrived_at timestamp_ntz, line string")
+              .option("maxFilesPerTrigger", 2).parquet(f"{scratch}/in"))
+    for _ in range(2):  # a restart with nothing new lands nothing again
+        start_landing(stream, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    back = landing.read_landed_feeds(spark, f"{scratch}/out")
+    assert sorted(r.line for r in back.collect()) == sorted(r.line for r in sent.collect())
