@@ -23,16 +23,19 @@ def observations(df: DataFrame, key: str, version: str, tracked: Sequence[str],
                                         *[F.col(c).desc_nulls_last() for c in tracked]])
 
 
-def scd2(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
-         start: str = "effective_start_date", end: str = "effective_end_date") -> DataFrame:
-    """Type 2 versions from observations (one row per key and version).
+#: Observations per key above which a key's history is ordered without a per-key window.
+HOT_HISTORY = 1_000_000
 
-    In version order, an observation opens a new version when any tracked value
-    differs from the previous observation's, NULL equal to NULL; the first
-    always does. A version ends where the next begins (exclusive); the last is
-    open (NULL end) and active. Per-key history is ordered with a window on the
-    key: a key's history grows with its own changes only.
-    """
+
+def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame | None:
+    """Keys with more than ``threshold`` rows, or None. There are at most
+    rows / threshold of them, so the result is small enough to broadcast."""
+    hot = df.groupBy(key).count().where(F.col("count") > threshold).select(key)
+    return F.broadcast(hot) if hot.limit(1).count() else None
+
+
+def _scd2_window(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
+                 start: str, end: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(version)
     same = None
     for c in tracked:
@@ -47,6 +50,49 @@ def scd2(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
                           F.col(end).isNull().alias("is_active")))
 
 
+def _scd2_spread(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
+                 start: str, end: str) -> DataFrame:
+    """The same versions for keys with very long histories, without a per-key window:
+    previous and next rows come from range-partitioned sequence numbers and joins."""
+    from leadlake.operators.ranking import sequence_within, with_previous
+
+    paired = with_previous(obs.select(key, version, *tracked), [key], [F.col(version).asc()],
+                           list(tracked))
+    same = None
+    for c in tracked:
+        e = F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+        same = e if same is None else same & e
+    starts = paired.where((F.col("_seq") == 1) | ~same).select(key, version, *tracked)
+    numbered = sequence_within(starts, [key], [F.col(version).asc()], out="_n")
+    nxt = numbered.select(F.col(key).alias("_k"), (F.col("_n") - 1).alias("_m"),
+                          F.col(version).alias(end))
+    joined = numbered.join(nxt, (F.col(key) == F.col("_k")) & (F.col("_n") == F.col("_m")), "left")
+    return joined.select(key, *tracked, F.col(version).alias(start), end,
+                         F.col(end).isNull().alias("is_active"))
+
+
+def scd2(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
+         start: str = "effective_start_date", end: str = "effective_end_date",
+         hot_threshold: int = HOT_HISTORY) -> DataFrame:
+    """Type 2 versions from observations (one row per key and version).
+
+    In version order, an observation opens a new version when any tracked value
+    differs from the previous observation's, NULL equal to NULL; the first
+    always does. A version ends where the next begins (exclusive); the last is
+    open (NULL end) and active. Histories are ordered with a window per key;
+    keys with more than ``hot_threshold`` observations are split off and
+    ordered with range-partitioned sequence numbers instead, so no single key's
+    history has to fit one task.
+    """
+    hot = hot_keys(obs, key, hot_threshold)
+    if hot is None:
+        return _scd2_window(obs, key, version, tracked, start, end)
+    cold = obs.join(hot, key, "left_anti")
+    heavy = obs.join(hot, key, "left_semi")
+    return _scd2_window(cold, key, version, tracked, start, end).unionByName(
+        _scd2_spread(heavy, key, version, tracked, start, end))
+
+
 def scd2_rebuild_touched(dim: DataFrame | None, history: DataFrame, step: DataFrame,
                          key: str, version: str, tracked: Sequence[str]) -> DataFrame:
     """Dimension after one step of observations; only keys the step touches are rebuilt.

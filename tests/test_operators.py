@@ -242,3 +242,21 @@ def test_upsert_paths_agree(spark, sf001):
     wide = upsert(base, new, spec, max_broadcast_keys=0)
     assert sorted(narrow.collect()) == sorted(wide.collect())
     assert sorted(wide.collect()) == sorted(upsert(None, prep(landed), spec).collect())
+
+
+def test_scd2_hot_key_path_equals_window_path(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for k, n in ((1, 400), (2, 30), (3, 1)):
+        t = T(2024, 1, 1)
+        for _ in range(n):
+            t = t + dt.timedelta(minutes=rnd.randint(1, 90))
+            rows.append((k, t, rnd.choice(["a", "b", None]), rnd.choice(["x", "x", "y"])))
+    obs = spark.createDataFrame(rows, "k bigint, v timestamp_ntz, a string, b string")
+    plain = scd2(obs, "k", "v", ["a", "b"])
+    split = scd2(obs, "k", "v", ["a", "b"], hot_threshold=20)
+    key = lambda r: tuple((v is None, v) for v in r)
+    assert sorted(plain.collect(), key=key) == sorted(split.collect(), key=key)
+    assert plain.where("is_active").count() == 3
