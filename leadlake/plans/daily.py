@@ -78,9 +78,6 @@ class Run:
     def mark(self, stage: str, note: str = "") -> None:
         fs.write_marker(self.spark, f"{self.root}/_stages/{stage}", note)
 
-    def note(self, stage: str) -> str:
-        return fs.read_marker(self.spark, f"{self.root}/_stages/{stage}") or ""
-
 
 def _commit(spark, root, name, df) -> int:
     snap = snapshots.commit(spark, root, name, df, previous=snapshots.latest(spark, root, name))
@@ -112,7 +109,8 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
             raise DailyRefreshFailed(f"extraction failed: {errors}")
         run.mark("extract")
 
-    # 2. Silver: everything landed, earlier runs and this run's
+    # 2. Silver: everything landed, earlier runs and this run's. Marked done only
+    # when every table merged; a rerun merges only what each table still lacks.
     failed: set[str] = set()
     if not run.done("silver"):
         merged_in = {}
@@ -125,9 +123,8 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
         status = refresh.run_silver_refresh(spark, merged_in, silver_root, now,
                                             raise_on_failure=False)
         failed = {f"silver_{r.entity}" for r in status.collect() if r.status != "OK"}
-        run.mark("silver", ",".join(sorted(failed)))
-    else:
-        failed = {t for t in run.note("silver").split(",") if t}
+        if not failed:
+            run.mark("silver")
 
     # 3. feed snapshots
     if not run.done("feeds"):
@@ -150,7 +147,6 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
     for level, names in enumerate(GOLD_LEVELS):
         stage = f"gold_{level}"
         if run.done(stage):
-            failed |= {t for t in run.note(stage).split(",") if t}
             continue
 
         def build(name):
@@ -173,7 +169,8 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
             results = list(pool.map(build, names))
         level_failed = {n for n, ok in results if not ok}
         failed |= level_failed
-        run.mark(stage, ",".join(sorted(level_failed)))
+        if not level_failed:
+            run.mark(stage)
 
     rows = []
     for name in ENTITIES:
