@@ -725,7 +725,7 @@ def campaign_activity_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly distinct users reached per campaign, estimated with HyperLogLog++."""
+    """Monthly distinct users reached per campaign, estimated with mergeable HyperLogLog sketches."""
     return approx_campaign_reach_df(_s(spark, root, "activities"))
 
 
