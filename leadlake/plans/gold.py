@@ -823,3 +823,29 @@ def refund_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """How long after payment refunds arrive, per payment mode."""
     return refund_lag_report_df(fact_payments(spark, root), inputs.payments(spark, root),
                                 _s(spark, root, "refunds"))
+
+
+def counselor_load_balance_df(calls: DataFrame, counselor_dim: DataFrame) -> DataFrame:
+    """Weekly calls per counselor against the mean of their team that week.
+
+    Each call counts for the team its counselor was in at call time; a
+    counselor who moved mid-week appears once per team. ``load_ratio`` above 1
+    means more calls than the team's average counselor.
+    """
+    rows = (calls.where(F.col("counselor_id").isNotNull() & F.col("call_datetime").isNotNull())
+            .select("call_id", "counselor_id", "call_datetime"))
+    teamed = as_of_interval(rows, counselor_dim, by="counselor_id", at="call_datetime",
+                            start="effective_start_date", end="effective_end_date",
+                            take=["team_name"])
+    week = F.date_trunc("week", F.col("call_datetime")).cast("date")
+    per = (teamed.groupBy(week.alias("week"), F.col("team_name").alias("team"), "counselor_id")
+           .agg(F.count(F.lit(1)).alias("calls")))
+    # one row per counselor of a team in a week: a small window
+    team_week = Window.partitionBy("week", "team")
+    return (per.withColumn("team_avg_calls", F.avg("calls").over(team_week))
+               .withColumn("load_ratio", (F.col("calls") / F.col("team_avg_calls")).cast("double")))
+
+
+def counselor_load_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly calls per counselor against their team's mean, to spot overloaded counselors."""
+    return counselor_load_balance_df(_s(spark, root, "calls"), dim_counselors_scd2(spark, root))
