@@ -46,31 +46,36 @@ def flag_repeats(df: DataFrame, spec: EntitySpec) -> DataFrame:
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def upsert(current: DataFrame | None, changes: DataFrame, spec: EntitySpec,
-           max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Fold conformed, stamped ``changes`` into the ``current`` snapshot.
+def upsert_latest(current: DataFrame | None, changes: DataFrame, key: str, order,
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Latest row per ``key`` over ``current`` and ``changes``.
 
-    Latest version per key wins; inserts and updates only, never deletes.
     When the changes touch few keys (checked against ``max_broadcast_keys``),
     their keys are broadcast: untouched snapshot rows pass straight through
     without a shuffle and only touched keys are ranked. Otherwise the whole
-    union is ranked in one shuffle. Repeat flags, where the spec has them, are
+    union is ranked in one shuffle.
+    """
+    if current is None:
+        return latest(changes, [key], order)
+    keys = changes.select(key).distinct()
+    if keys.count() > max_broadcast_keys:
+        return latest(union_evolving(current, changes), [key], order)
+    keys = F.broadcast(keys)
+    touched = current.join(keys, key, "left_semi")
+    untouched = current.join(keys, key, "left_anti")
+    return union_evolving(untouched, latest(union_evolving(touched, changes), [key], order))
+
+
+def upsert(current: DataFrame | None, changes: DataFrame, spec: EntitySpec,
+           max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Fold conformed, stamped ``changes`` into the ``current`` snapshot.
+
+    Latest version per key wins (see :func:`upsert_latest`); inserts and
+    updates only, never deletes. Repeat flags, where the spec has them, are
     recomputed over the whole result because a late row can change an older
     row's flag.
     """
-    order = version_order(spec)
-    if current is None:
-        snap = latest(changes, [spec.key], order)
-    else:
-        keys = changes.select(spec.key).distinct()
-        if keys.count() <= max_broadcast_keys:
-            keys = F.broadcast(keys)
-            touched = current.join(keys, spec.key, "left_semi")
-            untouched = current.join(keys, spec.key, "left_anti")
-            snap = union_evolving(untouched, latest(union_evolving(touched, changes),
-                                                    [spec.key], order))
-        else:
-            snap = latest(union_evolving(current, changes), [spec.key], order)
+    snap = upsert_latest(current, changes, spec.key, version_order(spec), max_broadcast_keys)
     if spec.repeat_group:
         snap = flag_repeats(snap, spec)
     return snap
