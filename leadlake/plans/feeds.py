@@ -68,13 +68,29 @@ def quarantined(lines: DataFrame, entity: str) -> DataFrame:
                          F.lit(MALFORMED).alias("error_type"), "line"))
 
 
-def extra_fields(lines: DataFrame, entity: str) -> list[str]:
-    """Top-level field names sent beyond the known ones (a short, schema-sized list)."""
-    known = {n for n, _ in FIELDS[entity]}
+#: Unknown fields promoted to their own columns; beyond this many, all unknown
+#: fields are kept together in one ``extra_fields`` map column instead.
+MAX_EXTRA_COLUMNS = 200
+
+
+def extra_fields(lines: DataFrame, entity: str) -> list[str] | None:
+    """Top-level field names sent beyond the known ones, or None when there are more
+    than :data:`MAX_EXTRA_COLUMNS` (then no list of them is brought to the driver)."""
+    known = [n for n, _ in FIELDS[entity]]
     keys = (lines.where(~is_blank("line") & is_json_object("line"))
                  .select(F.explode(F.json_object_keys(F.trim("line"))).alias("k"))
-                 .distinct())
-    return sorted(r.k for r in keys.collect() if r.k not in known)
+                 .where(~F.col("k").isin(known)).distinct()
+                 .limit(MAX_EXTRA_COLUMNS + 1).collect())
+    if len(keys) > MAX_EXTRA_COLUMNS:
+        return None
+    return sorted(r.k for r in keys)
+
+
+def _extra_map(entity: str):
+    """All unknown top-level fields of a record as a text map."""
+    known = F.array(*[F.lit(n) for n, _ in FIELDS[entity]])
+    m = F.from_json(F.trim("line"), "map<string,string>")
+    return F.map_filter(m, lambda k, v: ~F.array_contains(known, k))
 
 
 def _payment_columns() -> list:
@@ -86,17 +102,20 @@ def _payment_columns() -> list:
             F.coalesce("currency", F.lit(UNKNOWN)).alias("currency")]
 
 
-def payment_files(lines: DataFrame, now=None, extras: list[str] | None = None) -> DataFrame:
+def payment_files(lines: DataFrame, now=None, extras: list[str] | None = ()) -> DataFrame:
     """Silver rows of every delivered payments file.
 
     Within a file, one row per payment id (a missing id is one value): the
     record of latest ``payment_datetime``, NULL last, then the larger line
     number. Missing mode and currency become ``UNKNOWN``; fields beyond the
-    known ones are kept as text columns after the lineage columns.
+    known ones are kept as text columns after the lineage columns (``extras``
+    lists them; None keeps them all in one ``extra_fields`` map column).
     """
     recs = records(lines, "payments")
-    extra_cols = [F.get_json_object(F.trim("line"), f"$['{n}']").alias(n)
-                  for n in (extras or [])]
+    if extras is None:
+        extra_cols, extras = [_extra_map("payments").alias("extra_fields")], ["extra_fields"]
+    else:
+        extra_cols = [F.get_json_object(F.trim("line"), f"$['{n}']").alias(n) for n in extras]
     typed = recs.select("object_key", "line_no", *_payment_columns(),
                         F.col("gateway_ref"), *extra_cols)
     best = latest(typed, ["object_key", "payment_id"],
@@ -221,7 +240,7 @@ def campaigns_current(spark: SparkSession, root: str) -> DataFrame:
 def feed_payments_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Per-file Silver rows of the payments feed (bad lines go to quarantine)."""
     lines = feed_lines(spark, root, "payments")
-    return payment_files(lines, extras=[f for f in extra_fields(lines, "payments")])
+    return payment_files(lines, extras=extra_fields(lines, "payments"))
 
 
 def feed_campaigns_to_silver(spark: SparkSession, root: str) -> DataFrame:
