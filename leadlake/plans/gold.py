@@ -849,3 +849,39 @@ def counselor_load_balance_df(calls: DataFrame, counselor_dim: DataFrame) -> Dat
 def counselor_load_balance(spark: SparkSession, root: str) -> DataFrame:
     """Weekly calls per counselor against their team's mean, to spot overloaded counselors."""
     return counselor_load_balance_df(_s(spark, root, "calls"), dim_counselors_scd2(spark, root))
+
+
+#: Activity types that count as a meeting with the lead.
+MEETINGS = ("MEETING_SCHEDULED", "MEETING_HELD")
+
+
+def lead_response_time_df(opportunities: DataFrame, calls: DataFrame, activities: DataFrame,
+                          current_campaigns: DataFrame) -> DataFrame:
+    """Hours from a lead's creation to its first call or meeting at or after creation.
+
+    Per assigned counselor and campaign platform (NULL groups of their own):
+    leads, leads reached, mean and longest hours to the first touch. Calls and
+    meetings are joined to one row per lead and reduced per lead before the
+    final aggregate.
+    """
+    leads = opportunities.select("opportunity_id", "created_at", "assigned_counselor_id", "campaign_id")
+    created = leads.select("opportunity_id", "created_at")
+    touches = (calls.select("opportunity_id", F.col("call_datetime").alias("t"))
+               .unionByName(activities.where(F.col("activity_type").isin(list(MEETINGS)))
+                            .select("opportunity_id", F.col("activity_date").alias("t"))))
+    first = (touches.where(F.col("opportunity_id").isNotNull() & F.col("t").isNotNull())
+             .join(created, "opportunity_id")
+             .where(F.col("t") >= F.col("created_at"))
+             .groupBy("opportunity_id").agg(F.min("t").alias("first_touch")))
+    camp = current_campaigns.select("campaign_id", "platform")
+    per = (leads.join(first, "opportunity_id", "left").join(camp, "campaign_id", "left")
+           .withColumn("hours", _hours(F.col("created_at"), F.col("first_touch"))))
+    return (per.groupBy(F.col("assigned_counselor_id").alias("counselor_id"), "platform")
+            .agg(F.count(F.lit(1)).alias("leads"), F.count("first_touch").alias("leads_reached"),
+                 F.avg("hours").alias("avg_hours"), F.max("hours").alias("max_hours")))
+
+
+def lead_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Follow-up speed: hours from lead creation to first call or meeting, per counselor and platform."""
+    return lead_response_time_df(_s(spark, root, "opportunities"), _s(spark, root, "calls"),
+                                 _s(spark, root, "activities"), inputs.campaigns(spark, root))

@@ -13,7 +13,8 @@ EXACT = ["fact_payments", "fact_activities", "dim_users_scd2", "dim_counselors_s
          "counselor_at_payment", "engagement_score", "session_attendance_rates",
          "churn_signals", "touches_before_payment", "touch_attribution",
          "payment_retry_outcomes", "campaign_activity_daily", "top_active_users",
-         "user_360_profile", "user_journey_timeline", "refund_reasons", "refund_lag_report", "counselor_load_balance"]
+         "user_360_profile", "user_journey_timeline", "refund_reasons", "refund_lag_report", "counselor_load_balance",
+         "lead_response_time"]
 
 
 @pytest.mark.parametrize("name", EXACT)
