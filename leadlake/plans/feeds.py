@@ -264,3 +264,19 @@ def delivery_totals(spark: SparkSession, root: str) -> DataFrame:
     """Batches, sent and failed records per feed."""
     return delivery_tally(feed_lines(spark, root, "payments"), "payments").unionByName(
         delivery_tally(feed_lines(spark, root, "campaigns"), "campaigns"))
+
+
+def write_feed_files(lines: DataFrame, entity: str, silver_root: str, errors_root: str) -> None:
+    """Write each delivered file's Silver rows and quarantine its malformed lines.
+
+    Files without a valid record produce no Silver output; rerunning a file
+    replaces its outputs.
+    """
+    from leadlake.sinks.feed_files import write_file_outputs, write_quarantine
+
+    files = (payment_files(lines, extras=extra_fields(lines, "payments")) if entity == "payments"
+             else campaign_files(lines))
+    write_file_outputs(files, silver_root)
+    bad = quarantined(lines, entity)
+    if not bad.isEmpty():
+        write_quarantine(bad, errors_root)

@@ -11,3 +11,16 @@ QUERIES = ["payments_current", "campaigns_current", "feed_payments_to_silver",
 @pytest.mark.parametrize("name", QUERIES)
 def test_feed_query_matches_reference(spark, sf01, name):
     assert_same(getattr(feeds, name)(spark, sf01), reference_sql(name), sf01)
+
+
+def test_per_file_outputs_are_replaced_on_rerun(spark, sf001, scratch):
+    for entity in ("payments", "campaigns"):
+        lines = feeds.feed_lines(spark, sf001, entity)
+        for _ in range(2):
+            feeds.write_feed_files(lines, entity, f"{scratch}/silver", f"{scratch}/errors")
+        back = spark.read.parquet(f"{scratch}/silver").where(f"entity = '{entity}'")
+        files = feeds.payment_files(lines) if entity == "payments" else feeds.campaign_files(lines)
+        assert back.count() == files.count()
+    bad = spark.read.parquet(f"{scratch}/errors")
+    assert bad.count() == feeds.feed_quarantine(spark, sf001).count()
+    assert {r.error_type for r in bad.collect()} <= {"MALFORMED_JSON"}
