@@ -30,7 +30,8 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 "touch_attribution", "payment_retry_outcomes", "campaign_activity_daily",
                 "approx_campaign_reach", "top_active_users", "user_360_profile",
                 "user_journey_timeline", "refund_reasons", "refund_lag_report",
-                "counselor_load_balance", "lead_response_time"]),
+                "counselor_load_balance", "lead_response_time",
+                "campaign_cohort_retention"]),
         (churn, ["churn_risk_model"]),
         (audit, ["table_row_counts", "high_watermark", "run_metrics", "duplicate_rows_report",
                  "late_arrivals_report", "watermark_current", "watermark_monotone",

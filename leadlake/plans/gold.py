@@ -885,3 +885,42 @@ def lead_response_time(spark: SparkSession, root: str) -> DataFrame:
     """Follow-up speed: hours from lead creation to first call or meeting, per counselor and platform."""
     return lead_response_time_df(_s(spark, root, "opportunities"), _s(spark, root, "calls"),
                                  _s(spark, root, "activities"), inputs.campaigns(spark, root))
+
+
+#: Windows, in days after the first successful payment, for repeat payments.
+RETENTION_DAYS = (30, 60, 90)
+
+
+def campaign_cohort_retention_df(opportunities: DataFrame, current_payments: DataFrame,
+                                 current_campaigns: DataFrame) -> DataFrame:
+    """Per attributed campaign: first-time payers and the share paying again within
+    30, 60 and 90 days of their first successful payment.
+
+    Payments are reduced to per-user first payment and per-user repeat flags
+    before joining the attribution, so a user with many payments is one row.
+    """
+    ok = current_payments.where((F.col("payment_status") == PAID) & F.col("user_id").isNotNull()
+                                & F.col("payment_datetime").isNotNull())
+    first = ok.groupBy("user_id").agg(F.min(F.struct("payment_datetime", "payment_id")).alias("f"))
+    later = (ok.select("user_id", "payment_id", "payment_datetime").join(first, "user_id")
+             .where(F.col("payment_id") != F.col("f.payment_id"))
+             .withColumn("_days", F.timestamp_diff("MICROSECOND", F.col("f.payment_datetime"),
+                                                   F.col("payment_datetime")) / F.lit(86_400_000_000.0))
+             .groupBy("user_id")
+             .agg(*[F.max(F.col("_days") <= d).alias(f"r{d}") for d in RETENTION_DAYS]))
+    payers = first.select("user_id").join(later, "user_id", "left")
+    att = first_campaign(opportunities).join(current_campaigns.select("campaign_id", "platform"),
+                                             "campaign_id", "left")
+    cohort = payers.join(att, "user_id")
+    aggs = [F.count(F.lit(1)).alias("payers")]
+    for d in RETENTION_DAYS:
+        aggs.append(F.count_if(F.coalesce(F.col(f"r{d}"), F.lit(False))).alias(f"repeat_{d}d"))
+    out = cohort.groupBy("campaign_id", "platform").agg(*aggs)
+    return out.withColumns({f"share_{d}d": (F.col(f"repeat_{d}d") / F.col("payers")).cast("double")
+                            for d in RETENTION_DAYS})
+
+
+def campaign_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat payment within 30, 60 and 90 days of each campaign's first-time payers."""
+    return campaign_cohort_retention_df(_s(spark, root, "opportunities"),
+                                        inputs.payments(spark, root), inputs.campaigns(spark, root))
