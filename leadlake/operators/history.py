@@ -151,8 +151,9 @@ def as_of_interval(facts: DataFrame, versions: DataFrame, by: str, at: str, star
     from leadlake.operators.ranking import latest_version_before
 
     extra = [c for c in (start, end) if c not in take]
+    # both branches below read the fast result: materialise it once
     fast = latest_version_before(facts, versions.withColumn("_has", F.lit(True)), by, at, start,
-                                 [*take, *extra, "_has"], prefer)
+                                 [*take, *extra, "_has"], prefer).checkpoint(eager=True)
     valid = F.col("_has").isNull() | F.col(end).isNull() | (F.col(at) < F.col(end))
     done = fast.where(valid).select(*facts.columns, *take)
     rest = fast.where(~valid).select(*facts.columns).withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.columns import to_local
 from leadlake.operators.history import as_of_interval, observations, scd2
-from leadlake.operators.ranking import sequence_within, with_previous
+from leadlake.operators.ranking import latest_version_before, sequence_within, with_previous
 from leadlake.plans import inputs
 
 PAID = "SUCCESS"
@@ -327,9 +327,10 @@ def calls_by_team_df(calls: DataFrame, counselor_dim: DataFrame) -> DataFrame:
     """Calls credited to the team their counselor was in at call time (as-of the history)."""
     rows = (calls.where(F.col("counselor_id").isNotNull() & F.col("call_datetime").isNotNull())
             .select("call_id", "counselor_id", "call_datetime", "call_outcome"))
-    matched = as_of_interval(rows, counselor_dim, by="counselor_id", at="call_datetime",
-                             start="effective_start_date", end="effective_end_date",
-                             take=["team_name"])
+    # a counselor's Type 2 rows chain without gaps (each ends where the next starts),
+    # so the latest version started at or before the call is the one valid at the call
+    matched = latest_version_before(rows, counselor_dim, by="counselor_id", at="call_datetime",
+                                    start="effective_start_date", take=["team_name"])
     return (matched.groupBy(F.col("team_name").alias("team"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count_if(F.col("call_outcome") == "CONNECTED").alias("connected"),
@@ -834,9 +835,8 @@ def counselor_load_balance_df(calls: DataFrame, counselor_dim: DataFrame) -> Dat
     """
     rows = (calls.where(F.col("counselor_id").isNotNull() & F.col("call_datetime").isNotNull())
             .select("call_id", "counselor_id", "call_datetime"))
-    teamed = as_of_interval(rows, counselor_dim, by="counselor_id", at="call_datetime",
-                            start="effective_start_date", end="effective_end_date",
-                            take=["team_name"])
+    teamed = latest_version_before(rows, counselor_dim, by="counselor_id", at="call_datetime",
+                                   start="effective_start_date", take=["team_name"])
     week = F.date_trunc("week", F.col("call_datetime")).cast("date")
     per = (teamed.groupBy(week.alias("week"), F.col("team_name").alias("team"), "counselor_id")
            .agg(F.count(F.lit(1)).alias("calls")))
