@@ -53,9 +53,16 @@ def run_id_of(path) -> Column:
     return F.regexp_extract(_c(path), r"run_id=([^/]*)", 1)
 
 
+def ntz_literal(value) -> Column:
+    """A zoneless time literal, independent of the driver's and the session's zones."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ingest_time(now, zone: str = LOCAL_ZONE) -> Column:
-    """Processing time as local wall time; ``now`` is fixed once per run by the caller."""
-    return to_local(F.lit(now).cast("timestamp_ntz"), zone)
+    """Processing time (zoneless UTC) as local wall time; fixed once per run by the caller."""
+    return to_local(ntz_literal(now), zone)
 
 
 def date_parts(ts) -> dict[str, Column]:

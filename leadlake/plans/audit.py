@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlake.functions.columns import ntz_literal
 from leadlake.plans import inputs
 from leadlake.sources.landed import read_table, table_exists
 from leadlake.spec import ENTITIES, RUN_ID, RUN_TS
@@ -129,7 +130,7 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
         same_day = F.try_element_at(F.filter("rts", lambda x: x > F.col("_v")), F.lit(1))
         nxt = (F.when(F.col("d").isNotNull(), F.coalesce(same_day, F.col("next_day_run")))
                .when(F.to_date("_v") > F.lit(bounds["last_day"]), F.lit(None))
-               .otherwise(F.lit(bounds["first_run"])))
+               .otherwise(ntz_literal(bounds["first_run"])))
         late = (F.col("_landed") == F.col("_first")) & (nxt < F.col("_landed"))
         hours = F.timestamp_diff("MICROSECOND", F.col("_v"), F.col("_landed")) / F.lit(3_600_000_000.0)
         parts.append(found.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
