@@ -7,10 +7,11 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.llm import bpe
+from leadlake.llm import bpe, exact
 from leadlake.sources.landed import read_table
 
 
@@ -18,3 +19,11 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.encode(read_table(spark, root, "documents"), ranks, ids=False, digests=True)
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat another one's text, white space aside, and which one stays."""
+    return exact.exact_duplicates(read_table(spark, root, "documents"))
+
+
+EXACT_DUPLICATES_SQL = resources.files("leadlake.llm").joinpath("exact_duplicates.sql").read_text("utf-8")
