@@ -10,8 +10,9 @@ import os
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, exact
+from leadlake.llm import bpe, contamination, exact
 from leadlake.sources.landed import read_table
 
 
@@ -27,3 +28,12 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXACT_DUPLICATES_SQL = resources.files("leadlake.llm").joinpath("exact_duplicates.sql").read_text("utf-8")
+
+
+def contamination_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat benchmark items, and digests of which items."""
+    found = contamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", contamination.words_hit().alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.contaminated().alias("contaminated"))
