@@ -12,7 +12,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, contamination, exact
+from leadlake.llm import bpe, contamination, exact, near
 from leadlake.sources.landed import read_table
 
 
@@ -37,3 +37,8 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         contamination.contaminated().alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return near.near_duplicates(read_table(spark, root, "documents"))
