@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both, F.col("b") > F.col("a"))
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        now = _hang(down, F.lit(True)).checkpoint()
+        now = _hang(down, F.lit(True)).distinct().checkpoint()
     found = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     tops = now.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     alone = loops.select(F.col("a").alias("node")).join(found.union(tops).select("node"), "node", "left_anti")
@@ -36,4 +36,4 @@ def _hang(edges: DataFrame, which: Column) -> DataFrame:
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     moved = edges.where(which).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
-    return moved.union(own).where("a <> b").distinct()
+    return moved.union(own).where("a <> b")

@@ -4,10 +4,10 @@ Texts are never compared across the whole table. Each different shingle set gets
 its smallest hashes under fixed permutations; similar sets share a key (at the
 threshold all but 5 in 100 million pairs do, above it more). Documents connected through
 keys form blocks of at most :data:`BLOCK`, and each block is searched as a whole
-by :func:`leadlake.llm.overlap.links`. A larger set of connected documents is
-searched key by key in such blocks; where that leaves documents of one key unconnected, they are
-then searched against all others of the key. So a group of copies of any size costs
-each document a bounded number of comparisons, and no task holds a whole group.
+by :func:`leadlake.llm.overlap.links`. A larger set of connected documents is dealt
+into such blocks twice, which connects a large group of near copies; documents left
+outside it are then searched against all others that may be similar. So a group of copies of any
+size costs each document a bounded number of comparisons, and no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -133,31 +133,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     near = near.join(sizes, "component").withColumnRenamed("node", "doc_id")
 
-    own = F.col("doc_id").alias("known")
-    small = near.where(F.col("size") <= BLOCK).select(
-        F.concat_ws("/", F.lit("c"), "component").alias("block"), "doc_id", own)
-    large = keyed.join(near.where(F.col("size") > BLOCK).select("doc_id"), "doc_id")
-    by_key = large.select(F.concat_ws("/", F.lit("k"), "key", _chunk(_chunks(F.col("members")), F.col("key"))).alias("block"),
-                          "doc_id", own)
-    links = _stored(_connected(docs, small.union(by_key)), f"{folder}/links")
-
-    crowded = large.where(F.col("members") > BLOCK).select("key", "doc_id")
-    if not crowded.isEmpty():
-        links = links.union(_connected(docs, _unconnected(crowded, connected_components(links))))
+    small = near.where(F.col("size") <= BLOCK).select(F.concat_ws("/", F.lit("c"), "component").alias("block"), "doc_id")
+    large = near.where(F.col("size") > BLOCK)
+    # two different deals of a large set of documents connect what is alike throughout
+    dealt = large.select(F.explode(F.array(*[
+        F.concat_ws("/", F.lit(deal), "component", _chunk(_chunks(2 * F.col("size")), F.lit(deal))) for deal in "rs"
+    ])).alias("block"), "doc_id")
+    links = _stored(_connected(docs, small.union(dealt).withColumn("known", F.col("doc_id"))), f"{folder}/links")
+    if not large.isEmpty():
+        links = links.union(_connected(docs, _unconnected(large, keyed, connected_components(links))))
     found = connected_components(links.union(copies))
     return (prints.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _unconnected(keyed: DataFrame, found: DataFrame) -> DataFrame:
-    """Blocks that search, for each key, all documents outside its largest group against all of its documents."""
-    known = keyed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("known"))
+def _unconnected(large: DataFrame, keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks that search the documents outside the largest group against all that may be similar.
+
+    Those are all of the same connected documents where few are outside, else all with the same key.
+    """
+    known = large.join(found.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "known"), "doc_id", "left")
+    known = known.select("doc_id", "component", "size", F.coalesce("known", "doc_id").alias("known"))
+    outside = (known.groupBy("component", "known", "size").agg(F.count(F.lit(1)).alias("alike"))
+               .groupBy("component").agg((F.first("size") - F.max("alike")).alias("outside")).where("outside > 0"))
+    known = known.join(outside, "component")
+    few = known.where(F.col("outside") <= BLOCK).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))
+    many = (known.where(F.col("outside") > BLOCK).join(keyed, "doc_id")
+            .select("key", "doc_id", "known", F.lit("k").alias("by")))
+    known = few.union(many).withColumn("key", F.concat_ws("/", "by", "key")).drop("by")
     groups = known.groupBy("key", "known").agg(F.count(F.lit(1)).alias("size"))
     top = groups.groupBy("key").agg(F.max(F.struct("size", "known")).alias("top"), F.sum("size").alias("all"))
     split = top.where("all > top.size").select(
-        "key", F.col("top.known").alias("main"), (2 * _chunks(F.col("top.size"))).alias("inner"),
-        (2 * _chunks(F.col("all") - F.col("top.size"))).alias("outer"))
+        "key", F.col("top.known").alias("main"), _chunks(2 * F.col("top.size")).alias("inner"),
+        _chunks(2 * (F.col("all") - F.col("top.size"))).alias("outer"))
     rows = known.join(split, "key").withColumn("inside", F.col("known") == F.col("main"))
     mine = F.when(F.col("inside"), _chunk(F.col("inner"))).otherwise(_chunk(F.col("outer")))
     rows = rows.withColumn("mine", mine)
