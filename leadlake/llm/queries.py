@@ -12,7 +12,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, contamination, exact, near
+from leadlake.llm import bpe, contamination, exact, language, near, quality, scoring
+from leadlake.llm.sampling import fold
 from leadlake.sources.landed import read_table
 
 
@@ -42,3 +43,24 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return near.near_duplicates(read_table(spark, root, "documents"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those that name theirs."""
+    docs, held_out = read_table(spark, root, "documents"), fold(5) == 0
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled as of good quality, learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, root, "documents"), fold(3) == 1
+    network = quality.train(docs, read_table(spark, root, "labels").where(~held_out))
+    return quality.score(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well four fifths of the documents predict each document's words and bytes."""
+    found = scoring.score(read_table(spark, root, "documents"), fold(5) != 1)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
