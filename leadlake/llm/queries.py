@@ -12,7 +12,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, contamination, exact, language, near, quality, scoring
+from leadlake.llm import bpe, contamination, exact, language, near, personal, quality, scoring, secrets
 from leadlake.llm.sampling import fold
 from leadlake.sources.landed import read_table
 
@@ -64,3 +64,32 @@ def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
     found = scoring.score(read_table(spark, root, "documents"), fold(5) != 1)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts by kind and a digest of the spans that patterns match, and all spans as text."""
+    def text(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: ~s["extra"])
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, kinds)
+    return found.select("doc_id", *counts, F.sha2(text(base), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, those in encoded layers included."""
+    return _span_report(secrets.find_secrets(read_table(spark, root, "documents")), secrets.KINDS)
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document."""
+    found = personal.find_personal_data(read_table(spark, root, "documents"))
+    order = F.array(*map(F.lit, personal.KINDS))
+    ordered = F.transform(F.array_sort(F.transform("spans", lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end"),
+        s["kind"].alias("kind"), s["extra"].alias("extra")))), lambda s: s.dropFields("at"))
+    return _span_report(found.withColumn("spans", ordered), personal.KINDS)
