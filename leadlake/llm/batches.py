@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -39,6 +40,11 @@ def map_texts(docs: DataFrame, schema: str, start: Callable[[], Callable[[list[s
     return docs.select(*keep, text).mapInArrow(run, out)
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and ``row``, which holds all columns whatever their names."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def _pieces(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``most`` bytes (one longer text stays whole)."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
@@ -67,10 +67,10 @@ class Phrases:
                 yield t, f, f + size, items[p]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Which words of each document lie in an occurrence of a benchmark window.
 
-    ``benchmark`` has the columns item_id and text. Returns doc_id, ``n_words``, ``spans`` (merged,
+    ``benchmark`` has the columns item_id and text. Returns ``keep``, ``n_words``, ``spans`` (merged,
     as first and end word number from 0) and ``items`` (the different item_ids,
     as strings, sorted). A NULL or empty text has no words. Items without words match
     nothing; items without an id count as one item with an empty id. Repeated rows give repeated
@@ -97,7 +97,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return work
 
-    return map_texts(docs, "n_words long, spans array<struct<start: long, end: long>>, items array<string>", start)
+    return map_texts(docs, "n_words long, spans array<struct<start: long, end: long>>, items array<string>", start, keep)
 
 
 def words_hit() -> Column:

@@ -10,10 +10,12 @@ told apart by comparing their bytes. Only DataFrame functions are used.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlake.llm.batches import whole_rows
 from leadlake.session import work_root
 
 #: Entries (about 80 bytes each) that a bucket may hold before it is split.
@@ -34,11 +36,11 @@ def _normalised(text: Column) -> Column:
     return out
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: hash and digest of the normalised text, and its rank for staying (highest stays)."""
     span = _whole(_ID_SPAN)
     length = F.length(F.coalesce("text", F.lit(""))).cast("decimal(10,0)")
-    return (docs.select("doc_id", _normalised(F.col("text")).alias("body"),
+    return (docs.select(*keep, _normalised(F.col("text")).alias("body"),
                         (length * span - F.col("doc_id").cast("decimal(20,0)")).alias("rank"))
             .withColumn("key", F.xxhash64("body"))
             .withColumn("text_sha256", F.sha2("body", 256)))
@@ -84,19 +86,19 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
      .write.partitionBy("bucket").parquet(f"{path}/buckets"))
 
 
-def look_up(docs: DataFrame, path: str) -> DataFrame:
+def look_up(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each row of ``docs`` with its entry in the index at ``path``.
 
-    Returns doc_id, ``keep_id`` (the document that stays), ``group_size``, ``kept`` and
+    Returns ``keep``, ``keep_id`` (the document that stays), ``group_size``, ``kept`` and
     ``text_sha256``. Rows whose text isn't in the index are left out.
     """
     entries = docs.sparkSession.read.schema(
         "key long, text_sha256 string, group_size long, best decimal(32,0)").parquet(f"{path}/buckets")
     span = _whole(_ID_SPAN)
     length = F.floor((F.col("best") + _whole(_ID_SPAN // 2)) / span)
-    keep = (length.cast("decimal(10,0)") * span - F.col("best")).cast("long")
-    return (_keyed(docs).drop("body").join(entries, ["key", "text_sha256"])
-            .select("doc_id", keep.alias("keep_id"), "group_size",
+    stays = (length.cast("decimal(10,0)") * span - F.col("best")).cast("long")
+    return (_keyed(docs, keep).drop("body").join(entries, ["key", "text_sha256"])
+            .select(*keep, stays.alias("keep_id"), "group_size",
                     F.col("rank").eqNullSafe(F.col("best")).alias("kept"), "text_sha256"))
 
 
@@ -111,3 +113,11 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFra
     path = work_root(docs.sparkSession, "exact-index")
     build_index(docs, path, capacity)
     return look_up(docs, path)
+
+
+def drop_exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """One row of ``docs`` for each different text, white space aside; see :func:`exact_duplicates`."""
+    path = work_root(docs.sparkSession, "exact-index")
+    build_index(docs, path, capacity)
+    kept = look_up(whole_rows(docs), path, keep=("row",)).where("kept")
+    return kept.dropDuplicates(["text_sha256"]).select("row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +97,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     return network
 
 
-def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """How likely each document's whole text has label 1, as doc_id, ``score`` and ``predicted``.
+def score(docs: DataFrame, network: ByteNetwork, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """How likely each document's whole text has label 1: ``keep``, ``score`` and ``predicted``.
 
     ``predicted`` is 1 from a score of 0.5. NULL is scored as the empty text is. Repeated rows give
     repeated results.
@@ -106,4 +108,4 @@ def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     def start():
         return lambda texts: [[shared.value.score(t) for t in texts]]
 
-    return map_texts(docs, "score double", start).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return map_texts(docs, "score double", start, keep).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -12,7 +12,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, contamination, exact, language, near, personal, quality, scoring, secrets
+from leadlake.llm import bpe, contamination, exact, html, language, near, personal, quality, scoring, secrets
 from leadlake.llm.sampling import fold
 from leadlake.sources.landed import read_table
 
@@ -93,3 +93,9 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
         F.array_position(order, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end"),
         s["kind"].alias("kind"), s["extra"].alias("extra")))), lambda s: s.dropFields("at"))
     return _span_report(found.withColumn("spans", ordered), personal.KINDS)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, root, "pages")
+    return html.extract(pages, html.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
