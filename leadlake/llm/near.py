@@ -28,7 +28,7 @@ from leadlake.session import work_root
 #: Keys of a set, and smallest hashes in each.
 KEYS, HASHES = 32, 4
 #: Documents searched together in one task.
-BLOCK = 256
+BLOCK = 512
 #: Bits of the filter that keeps unconnected documents out of the shuffle of texts.
 FILTER_BITS = 24
 
@@ -150,15 +150,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def _unconnected(large: DataFrame, keyed: DataFrame, found: DataFrame) -> DataFrame:
     """Blocks that search the documents outside the largest group against all that may be similar.
 
-    Those are all of the same connected documents where few are outside, else all with the same key.
+    Those are all of the same connected documents or, where that is less work, all with the same key.
     """
     known = large.join(found.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "known"), "doc_id", "left")
     known = known.select("doc_id", "component", "size", F.coalesce("known", "doc_id").alias("known"))
     outside = (known.groupBy("component", "known", "size").agg(F.count(F.lit(1)).alias("alike"))
                .groupBy("component").agg((F.first("size") - F.max("alike")).alias("outside")).where("outside > 0"))
-    known = known.join(outside, "component")
-    few = known.where(F.col("outside") <= BLOCK).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))
-    many = (known.where(F.col("outside") > BLOCK).join(keyed, "doc_id")
+    shared = keyed.join(large, "doc_id").groupBy("component").agg(F.count(F.lit(1)).alias("shared"))
+    known = known.join(outside, "component").join(shared, "component")
+    at_once = 2 * F.col("size") * _chunks(2 * F.col("outside")) <= F.col("shared")
+    few = known.where(at_once).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))
+    many = (known.where(~at_once).join(keyed, "doc_id")
             .select("key", "doc_id", "known", F.lit("k").alias("by")))
     known = few.union(many).withColumn("key", F.concat_ws("/", "by", "key")).drop("by")
     groups = known.groupBy("key", "known").agg(F.count(F.lit(1)).alias("size"))

@@ -63,9 +63,12 @@ def links(sets: list[np.ndarray], groups: list[int]) -> list[tuple[int, int]]:
     if not shared.any():
         return []
     found = []
+    main = Counter(groups).most_common(1)[0][0]  # its sets are found by those of other groups
     for q, own in enumerate(sets):
         if left == 1:
             break
+        if groups[q] == main:
+            continue
         need = -(-SIMILARITY * len(own) // 100)
         low, high = np.searchsorted(joined, own), np.searchsorted(joined, own, side="right")
         by_length = np.argsort(low - high)
