@@ -39,7 +39,7 @@ def to_id(c) -> Column:
     ``'582'`` and ``'582.0'`` give 582; ``'582.7'``, ``''`` and ``'x'`` give NULL.
     Never passes through a double, so ids above 2^53 survive.
     """
-    digits = F.regexp_extract(_c(c).cast("string"), r"^([0-9]+)(\.0)?$", 1)
+    digits = F.regexp_extract(_c(c).cast("string"), r"^([0-9]+)(\.0)?\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
@@ -96,18 +96,22 @@ def lookback_bound(ts, hours: int = 2) -> Column:
 
 
 def is_blank(line) -> Column:
-    """A delivered line with no content (empty or only spaces)."""
-    return F.trim(_c(line)) == ""
+    """A delivered line with no characters; a line of spaces is content."""
+    return _c(line) == ""
 
 
 def is_json_object(line) -> Column:
-    """True when the line is exactly one JSON object.
+    """True when the line is exactly one JSON object, white space around it aside.
 
-    ``json_object_keys`` is NULL for invalid JSON, arrays and scalars; the
-    closing-brace test rejects an object followed by stray text.
+    ``json_object_keys`` is NULL for arrays, scalars and text that doesn't start as JSON.
+    The parser stops at the end of the first value, so what follows is tested by
+    putting the line inside an array and inside another object: only a single
+    whole value leaves both intact.
     """
-    t = F.trim(_c(line))
-    return F.json_object_keys(t).isNotNull() & t.endswith("}")
+    c = _c(line)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    after = F.get_json_object(F.concat(F.lit('{"line":'), c, F.lit(',"after":1}')), "$.after") == "1"
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & after, F.lit(False))
 
 
 def encode_record(*cols) -> Column:

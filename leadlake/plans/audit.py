@@ -46,9 +46,9 @@ def table_row_counts(spark: SparkSession, root: str, tables=SOURCE_TABLES) -> Da
 def high_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Each landed table's cursor column and its greatest value (source time)."""
     parts = []
-    for name, spec in ENTITIES.items():
+    for name in ENTITIES:
         df = read_table(spark, root, name)
-        cursor = spec.cursor if spec.cursor in df.columns else None
+        cursor = next((c for c in ("updated_at", "created_at") if c in df.columns), None)
         hw = F.max(cursor) if cursor else F.lit(None).cast("timestamp_ntz")
         parts.append(df.agg(F.lit(name).alias("table_name"),
                             F.lit(cursor).cast("string").alias("cursor_column"),
@@ -192,8 +192,8 @@ def data_quality_profile(spark: SparkSession, root: str, threshold: float = NULL
             for c in df.columns]))
         parts.append(stats.select(F.col("_rows").alias("rows"), rows.alias("r")).select(
             F.lit(name).alias("table_name"), "r.column_name", "rows", "r.nulls",
-            (F.col("r.nulls") / F.col("rows")).alias("null_rate"),
-            (F.col("r.nulls") / F.col("rows") > threshold).alias("over_threshold"),
+            F.try_divide("r.nulls", "rows").alias("null_rate"),
+            (F.col("r.nulls") > threshold * F.col("rows")).alias("over_threshold"),
             "r.out_of_domain", "r.repeated_keys"))
     return _union(parts)
 

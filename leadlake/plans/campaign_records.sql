@@ -11,6 +11,6 @@ SELECT object_key, arrived_at, line_no, line,
        json_extract_string(j, '$.ad_format') AS ad_format,
        TRY_CAST(json_extract_string(j, '$.conversion_rate') AS DOUBLE) AS conversion_rate,
        json_extract_string(j, '$.region') AS region
-FROM (SELECT *, CASE WHEN trim(line) <> '' AND json_valid(trim(line)) THEN trim(line) END AS j
+FROM (SELECT *, CASE WHEN line <> '' AND json_valid(trim(line)) THEN trim(line) END AS j
       FROM campaign_feed)
 WHERE json_type(j) = 'OBJECT'

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,26 +81,15 @@ def train_and_score(features: DataFrame) -> DataFrame:
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
 
 
-#: Scores are grouped at this many decimals for the AUC (at most 10^6 groups).
-AUC_DECIMALS = 6
-
-
 def roc_auc(df: DataFrame, score: str, label: str) -> float | None:
     """Area under the ROC curve: the chance a positive outscores a negative, ties half.
 
-    Positives and negatives are counted per (rounded) score with an aggregate;
-    a running sum over the distinct scores, a table of at most a million rows,
-    gives the negatives below each score. None when a class is missing.
+    Scores are compared as they are, sorted on the cluster. None when a class is missing.
     """
-    per = (df.groupBy(F.round(score, AUC_DECIMALS).alias("s"))
-             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
-    below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    row = per.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
-                  F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    if not row or not row["p"] or not row["n"]:
+    rows = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("l"))
+    if rows.agg(F.count_distinct("l")).first()[0] < 2:
         return None
-    return float(row["u"]) / (row["p"] * row["n"])
+    return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="l", numBins=0).evaluate(rows)
 
 
 def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:

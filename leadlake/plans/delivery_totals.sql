@@ -4,7 +4,7 @@ WITH l AS (
   UNION ALL
   SELECT 'campaigns', object_key, line FROM campaign_feed
 ), v AS (
-  SELECT *, trim(line) <> '' AS nonblank,
+  SELECT *, line <> '' AS nonblank,
          coalesce(json_type(CASE WHEN json_valid(trim(line)) THEN trim(line) END) = 'OBJECT', false) AS ok
   FROM l
 )

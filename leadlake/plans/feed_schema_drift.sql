@@ -5,7 +5,7 @@ WITH l AS (
   SELECT 'campaigns', arrived_at, line FROM campaign_feed
 ), recs AS (
   SELECT entity, arrived_at, j FROM (
-    SELECT *, CASE WHEN trim(line) <> '' AND json_valid(trim(line)) THEN trim(line) END AS j FROM l)
+    SELECT *, CASE WHEN line <> '' AND json_valid(trim(line)) THEN trim(line) END AS j FROM l)
   WHERE json_type(j) = 'OBJECT'
 ), fields AS (
   SELECT entity, arrived_at, j, unnest(list_distinct(json_keys(j))) AS field FROM recs

@@ -68,29 +68,24 @@ def quarantined(lines: DataFrame, entity: str) -> DataFrame:
                          F.lit(MALFORMED).alias("error_type"), "line"))
 
 
-#: Unknown fields promoted to their own columns; beyond this many, all unknown
-#: fields are kept together in one ``extra_fields`` map column instead.
-MAX_EXTRA_COLUMNS = 200
-
-
-def extra_fields(lines: DataFrame, entity: str) -> list[str] | None:
-    """Top-level field names sent beyond the known ones, or None when there are more
-    than :data:`MAX_EXTRA_COLUMNS` (then no list of them is brought to the driver)."""
+def extra_fields(lines: DataFrame, entity: str) -> list[str]:
+    """Top-level field names sent beyond the known ones: the columns a feed has gained."""
     known = [n for n, _ in FIELDS[entity]]
     keys = (lines.where(~is_blank("line") & is_json_object("line"))
-                 .select(F.explode(F.json_object_keys(F.trim("line"))).alias("k"))
-                 .where(~F.col("k").isin(known)).distinct()
-                 .limit(MAX_EXTRA_COLUMNS + 1).collect())
-    if len(keys) > MAX_EXTRA_COLUMNS:
-        return None
+                 .select(F.explode(F.json_object_keys("line")).alias("k"))
+                 .where(~F.col("k").isin(known)).distinct().collect())
     return sorted(r.k for r in keys)
 
 
-def _extra_map(entity: str):
-    """All unknown top-level fields of a record as a text map."""
-    known = F.array(*[F.lit(n) for n, _ in FIELDS[entity]])
-    m = F.from_json(F.trim("line"), "map<string,string>")
-    return F.map_filter(m, lambda k, v: ~F.array_contains(known, k))
+def _extra_names(extras: list[str], taken: list[str]) -> list[str]:
+    """Column names for extra fields: ``extra_`` goes before one that, letter case aside, is taken."""
+    names: list[str] = []
+    for field in extras:
+        name = field
+        while name.lower() in {t.lower() for t in (*taken, *names)}:
+            name = f"extra_{name}"
+        names.append(name)
+    return names
 
 
 def _payment_columns() -> list:
@@ -102,31 +97,31 @@ def _payment_columns() -> list:
             F.coalesce("currency", F.lit(UNKNOWN)).alias("currency")]
 
 
-def payment_files(lines: DataFrame, now=None, extras: list[str] | None = ()) -> DataFrame:
+#: Columns that every delivered payments file has in Silver.
+PAYMENT_FILE_COLUMNS = (
+    "object_key", "batch_id", "payment_id", "user_id", "amount", "payment_status", "payment_datetime",
+    "updated_at", "payment_mode", "failure_reason", "currency", "gateway_ref", "source", "ingested_datetime")
+
+
+def payment_files(lines: DataFrame, now=None, extras: list[str] = ()) -> DataFrame:
     """Silver rows of every delivered payments file.
 
     Within a file, one row per payment id (a missing id is one value): the
     record of latest ``payment_datetime``, NULL last, then the larger line
-    number. Missing mode and currency become ``UNKNOWN``; fields beyond the
-    known ones are kept as text columns after the lineage columns (``extras``
-    lists them; None keeps them all in one ``extra_fields`` map column).
+    number. Missing mode and currency become ``UNKNOWN``; the fields in ``extras``, beyond
+    the known ones, are kept as text columns after the lineage columns. One whose name
+    another column has, letter case aside, gets ``extra_`` before it.
     """
-    recs = records(lines, "payments")
-    if extras is None:
-        extra_cols, extras = [_extra_map("payments").alias("extra_fields")], ["extra_fields"]
-    else:
-        extra_cols = [F.get_json_object(F.trim("line"), f"$['{n}']").alias(n) for n in extras]
-    typed = recs.select("object_key", "line_no", *_payment_columns(),
-                        F.col("gateway_ref"), *extra_cols)
+    fields = F.from_json("line", "map<string,string>")
+    typed = records(lines, "payments").select(
+        "object_key", "line_no", *_payment_columns(), F.col("gateway_ref"),
+        F.array(*[fields[F.lit(n)] for n in extras]).cast("array<string>").alias("extras"))
     best = latest(typed, ["object_key", "payment_id"],
                   [F.col("payment_datetime").desc_nulls_last(), F.col("line_no").desc()])
-    return best.select(
-        "object_key", object_base_name("object_key").alias("batch_id"),
-        "payment_id", "user_id", "amount", "payment_status", "payment_datetime",
-        "updated_at", "payment_mode", "failure_reason", "currency", "gateway_ref",
-        F.lit("api_payments").alias("source"),
-        ingest_time(now or now_utc()).alias("ingested_datetime"),
-        *(extras or []))
+    found = best.withColumns({"batch_id": object_base_name("object_key"), "source": F.lit("api_payments"),
+                              "ingested_datetime": ingest_time(now or now_utc())})
+    names = _extra_names(extras, list(PAYMENT_FILE_COLUMNS))
+    return found.select(*PAYMENT_FILE_COLUMNS, *[F.col("extras")[i].alias(n) for i, n in enumerate(names)])
 
 
 def _campaign_columns() -> list:

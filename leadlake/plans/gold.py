@@ -204,8 +204,7 @@ def payment_failures_df(current_payments: DataFrame) -> DataFrame:
 
 def funnel_durations(status_history: DataFrame) -> DataFrame:
     """Per opportunity: first CONTACTED time, and first WON time at or after it (or NULL)."""
-    rows = status_history.where(F.col("updated_at").isNotNull()
-                                & F.col("opportunity_id").isNotNull())
+    rows = status_history.where(F.col("updated_at").isNotNull())
     per_opp = rows.groupBy("opportunity_id").agg(
         F.min(F.when(F.col("status") == "CONTACTED", F.col("updated_at"))).alias("contacted_at"))
     won = (rows.where(F.col("status") == "WON").select("opportunity_id", F.col("updated_at").alias("w"))
@@ -245,9 +244,11 @@ def funnel_stage_counts_df(opportunities, current_campaigns) -> DataFrame:
 
 
 def stage_transitions_df(status_history: DataFrame) -> DataFrame:
-    """Consecutive status pairs per opportunity, counted, with the mean gap in hours."""
-    rows = status_history.where(F.col("updated_at").isNotNull()
-                                & F.col("opportunity_id").isNotNull())
+    """Consecutive status pairs per opportunity, counted, with the mean gap in hours.
+
+    Rows without an opportunity count as those of one.
+    """
+    rows = status_history.where(F.col("updated_at").isNotNull())
     paired = with_previous(rows, ["opportunity_id"],
                            [F.col("updated_at").asc(), F.col("id").asc()],
                            ["status", "updated_at"])

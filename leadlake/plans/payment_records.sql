@@ -10,6 +10,6 @@ SELECT object_key, arrived_at, line_no, line,
        json_extract_string(j, '$.failure_reason') AS failure_reason,
        coalesce(json_extract_string(j, '$.currency'), 'UNKNOWN') AS currency,
        json_extract_string(j, '$.gateway_ref') AS gateway_ref
-FROM (SELECT *, CASE WHEN trim(line) <> '' AND json_valid(trim(line)) THEN trim(line) END AS j
+FROM (SELECT *, CASE WHEN line <> '' AND json_valid(trim(line)) THEN trim(line) END AS j
       FROM payment_feed)
 WHERE json_type(j) = 'OBJECT'

@@ -4,7 +4,7 @@ WITH s AS (
          lag(status) OVER w AS prev_status, lag(updated_at) OVER w AS prev_at,
          row_number() OVER w AS seq
   FROM {{silver_lead_status_history}}
-  WHERE updated_at IS NOT NULL AND opportunity_id IS NOT NULL
+  WHERE updated_at IS NOT NULL
   WINDOW w AS (PARTITION BY opportunity_id ORDER BY updated_at, id)
 )
 SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions,

@@ -262,14 +262,11 @@ def test_scd2_hot_key_path_equals_window_path(spark):
     assert plain.where("is_active").count() == 3
 
 
-def test_many_unknown_feed_fields_are_kept_in_one_map(spark, monkeypatch):
+def test_unknown_feed_fields_become_text_columns(spark):
     key = "payments/year=2025/month=01/day=01/hour=00/a.json"
     # made-up feed record for the test with two fields the parser does not know
     rec = '{"payment_id": 1, "payment_status": "SUCCESS", "payment_datetime": "2025-01-01 00:00:00", "x1": 5, "x2": "y"}'
     lines = _lines(spark, [(key, T(2025, 1, 1), 1, rec)])
     assert feeds.extra_fields(lines, "payments") == ["x1", "x2"]
-    monkeypatch.setattr(feeds, "MAX_EXTRA_COLUMNS", 1)
-    extras = feeds.extra_fields(lines, "payments")
-    assert extras is None
-    row = feeds.payment_files(lines, extras=extras).first()
-    assert row.extra_fields == {"x1": "5", "x2": "y"}
+    row = feeds.payment_files(lines, extras=["x1", "x2"]).first()
+    assert (row.x1, row.x2) == ("5", "y")
