@@ -156,9 +156,10 @@ def _unconnected(large: DataFrame, keyed: DataFrame, found: DataFrame) -> DataFr
     known = known.select("doc_id", "component", "size", F.coalesce("known", "doc_id").alias("known"))
     outside = (known.groupBy("component", "known", "size").agg(F.count(F.lit(1)).alias("alike"))
                .groupBy("component").agg((F.first("size") - F.max("alike")).alias("outside")).where("outside > 0"))
-    shared = keyed.join(large, "doc_id").groupBy("component").agg(F.count(F.lit(1)).alias("shared"))
+    shared = keyed.join(large, "doc_id").groupBy("component").agg(
+        F.sum(_chunks(2 * F.col("members"))).alias("shared"))
     known = known.join(outside, "component").join(shared, "component")
-    at_once = 2 * F.col("size") * _chunks(2 * F.col("outside")) <= F.col("shared")
+    at_once = F.col("size") * _chunks(2 * F.col("size")) <= F.col("shared")  # rows either way, about
     few = known.where(at_once).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))
     many = (known.where(~at_once).join(keyed, "doc_id")
             .select("key", "doc_id", "known", F.lit("k").alias("by")))
