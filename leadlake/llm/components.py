@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from leadlake.session import checkpoint_root
 
+#: Edges in a task, at least: many tasks with few edges each would leave thousands of tiny shuffle files.
+EDGES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) can reach, as ``node``, ``component``.
@@ -21,10 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now, before = edges.where("a <> b").distinct().checkpoint(), None
     while before != (state := now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
         before = state
+        tasks = max(8, state[0] // EDGES)
+        now = now.coalesce(tasks)
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _hang(both, F.col("b") > F.col("a"))
+        large = _hang(both, F.col("b") > F.col("a")).coalesce(tasks)
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        now = _hang(down, F.lit(True)).distinct().checkpoint()
+        now = _hang(down, F.lit(True)).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     found = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     tops = now.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     alone = loops.select(F.col("a").alias("node")).join(found.union(tops).select("node"), "node", "left_anti")
