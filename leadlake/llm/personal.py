@@ -60,7 +60,7 @@ def strict(text: str) -> Iterator[tuple[str, int, int]]:
             done = at + 1
         at = text.find("@", done)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

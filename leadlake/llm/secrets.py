@@ -57,9 +57,9 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
     for escape in _ESCAPE.finditer(layer.text):
         if escape.start() < done:
             continue
-        left = max(layer.text.rfind(c, done, escape.start()) for c in " \t\n\r") + 1
+        left = max(done - 1, *(layer.text.rfind(c, done, escape.start()) for c in " \t\n\r")) + 1
         done = _RUN.match(layer.text, escape.start()).end()
-        data, starts, ends, at = bytearray(), [], [], max(left, 0)
+        data, starts, ends, at = bytearray(), [], [], left
         while at < done:
             m = _ESCAPE.match(layer.text, at)
             piece, end = layer.text[at], at + 1

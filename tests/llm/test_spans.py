@@ -53,9 +53,17 @@ def test_secrets_in_encoded_layers():
         text = f"see é {layer} end"
         (kind, start, end, encoded), = secrets.find(text)
         assert (kind, encoded) == ("assign", True) and text[start:end].rstrip("=") in layer and end - start > len(layer) // 2
+    apart = "x%41\u00a0" * 50 + quote(inner, safe="")  # runs end at any white space
+    assert [apart[start:] for _, start, _, _ in secrets.find(apart)] == [quote(inner, safe="")]
     assert secrets.find("100%41%zz \\u12 " + "abcdefghijklmnopqrstuvwxyz" * 9) == []
 
 
+def test_addresses_with_very_many_zeros():
+    zeros = "0" * 5000
+    assert list(personal.strict(f"{zeros}1.2.3.{zeros}")) == [("ip", 0, 10006)]
+    assert not [f for f in personal.strict(f"{zeros}256.2.3.4") if f[0] == "ip"]
+
+
 def test_votes_accept_agreeing_candidates_only():
     patterns = [("phone", "11111", 400), ("phone", "1111-", 500), ("phone", "01111", 60), ("phone", "000--", 900), ("phone", "0000-", 900)]
     found = personal.learn(patterns)
