@@ -5,9 +5,10 @@ its smallest hashes under fixed permutations; similar sets share a key (at the
 threshold all but 5 in 100 million pairs do, above it more). Documents connected through
 keys form blocks of at most :data:`BLOCK`, and each block is searched as a whole
 by :func:`leadlake.llm.overlap.links`. A larger set of connected documents is dealt
-into such blocks twice, which connects a large group of near copies; documents left
-outside it are then searched against all others that may be similar. So a group of copies of any
-size costs each document a bounded number of comparisons, and no task holds a whole group.
+into such blocks twice, and its most central documents join every block: copies of one source
+differ less from it than from each other, so this connects a large group of near copies. Documents
+left outside are then searched against all others that may be similar. So most of a group of
+any size costs each document a bounded number of comparisons, and no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from leadlake.session import work_root
 KEYS, HASHES = 32, 4
 #: Documents searched together in one task.
 BLOCK = 512
+#: Central documents of a large set that join each of its blocks.
+CENTRAL = 16
 #: Bits of the filter that keeps unconnected documents out of the shuffle of texts.
 FILTER_BITS = 24
 
@@ -134,35 +137,46 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = near.join(sizes, "component").withColumnRenamed("node", "doc_id")
 
     small = near.where(F.col("size") <= BLOCK).select(F.concat_ws("/", F.lit("c"), "component").alias("block"), "doc_id")
-    large = near.where(F.col("size") > BLOCK)
+    of_each = keyed.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.sum("members").alias("shared"),
+                                          F.sum(_chunks(2 * F.col("members"))).alias("by_key"))
+    large = _stored(near.where(F.col("size") > BLOCK).join(of_each, "doc_id"), f"{folder}/large")
     # two different deals of a large set of documents connect what is alike throughout
     dealt = large.select(F.explode(F.array(*[
         F.concat_ws("/", F.lit(deal), "component", _chunk(_chunks(2 * F.col("size")), F.lit(deal))) for deal in "rs"
     ])).alias("block"), "doc_id")
-    links = _stored(_connected(docs, small.union(dealt).withColumn("known", F.col("doc_id"))), f"{folder}/links")
+    blocks = small.union(dealt).union(_central(large)).withColumn("known", F.col("doc_id"))
+    links = _stored(_connected(docs, blocks), f"{folder}/links")
     if not large.isEmpty():
-        links = links.union(_connected(docs, _unconnected(large, keyed, connected_components(links))))
+        links = links.union(_connected(docs, _unconnected(large, connected_components(links))))
     found = connected_components(links.union(copies))
     return (prints.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _unconnected(large: DataFrame, keyed: DataFrame, found: DataFrame) -> DataFrame:
+def _central(large: DataFrame) -> DataFrame:
+    """Each block of the large sets with the documents that share keys with the most others."""
+    best = large.groupBy("component", "size", _chunk(F.lit(CENTRAL))).agg(
+        F.max(F.struct("shared", "doc_id")).alias("best"))
+    numbers = F.sequence(F.lit(0), _chunks(2 * F.col("size")) - 1)
+    return best.select(F.explode(F.flatten(F.array(*[
+        F.transform(numbers, lambda n, deal=deal: F.concat_ws("/", F.lit(deal), "component", n)) for deal in "rs"
+    ]))).alias("block"), "best.doc_id")
+
+
+def _unconnected(large: DataFrame, found: DataFrame) -> DataFrame:
     """Blocks that search the documents outside the largest group against all that may be similar.
 
     Those are all of the same connected documents or, where that is less work, all with the same key.
     """
     known = large.join(found.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "known"), "doc_id", "left")
-    known = known.select("doc_id", "component", "size", F.coalesce("known", "doc_id").alias("known"))
+    known = known.withColumn("known", F.coalesce("known", "doc_id"))
     outside = (known.groupBy("component", "known", "size").agg(F.count(F.lit(1)).alias("alike"))
                .groupBy("component").agg((F.first("size") - F.max("alike")).alias("outside")).where("outside > 0"))
-    shared = keyed.join(large, "doc_id").groupBy("component").agg(
-        F.sum(_chunks(2 * F.col("members"))).alias("shared"))
-    known = known.join(outside, "component").join(shared, "component")
-    at_once = F.col("size") * _chunks(2 * F.col("size")) <= F.col("shared")  # rows either way, about
+    rows = large.groupBy("component").agg(F.sum("by_key").alias("rows"))
+    known = known.drop("by_key").join(outside, "component").join(rows, "component")
+    at_once = F.col("size") * _chunks(2 * F.col("size")) <= F.col("rows")  # rows either way, about
     few = known.where(at_once).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))
-    many = (known.where(~at_once).join(keyed, "doc_id")
-            .select("key", "doc_id", "known", F.lit("k").alias("by")))
+    many = known.where(~at_once).select(F.explode("keys").alias("key"), "doc_id", "known", F.lit("k").alias("by"))
     known = few.union(many).withColumn("key", F.concat_ws("/", "by", "key")).drop("by")
     groups = known.groupBy("key", "known").agg(F.count(F.lit(1)).alias("size"))
     top = groups.groupBy("key").agg(F.max(F.struct("size", "known")).alias("top"), F.sum("size").alias("all"))
