@@ -98,31 +98,33 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
     bronze, silver_root = f"{run.root}/bronze", f"{run.root}/silver"
     feeds_root, gold_root = f"{run.root}/feeds", f"{run.root}/gold"
 
-    # 1. extraction: cursor tables incrementally, the rest whole
-    if not run.done("extract"):
-        cursor = {n: s for n, s in sources.items() if n in CURSOR_TABLES}
-        full = {n: s for n, s in sources.items() if n in FULL_TABLES}
-        _, errors = extract.extract_cursor_tables_job(spark, cursor, f"{run.root}/control", bronze,
-                                                      seed_log=seed_log, run_ts=now)
-        extract.extract_full_tables_job(spark, full, bronze, run_ts=now)
-        if errors:
-            raise DailyRefreshFailed(f"extraction failed: {errors}")
-        run.mark("extract")
+    # 1. extraction: cursor tables incrementally, the rest whole; a table that fails is
+    # tried again by the next run and holds back only what depends on it
+    todo = {n: s for n, s in sources.items() if not run.done(f"extract_{n}")}
+    cursor = {n: s for n, s in todo.items() if n in CURSOR_TABLES}
+    full = {n: s for n, s in todo.items() if n in FULL_TABLES}
+    _, errors = extract.extract_cursor_tables_job(spark, cursor, f"{run.root}/control", bronze,
+                                                  seed_log=seed_log, run_ts=now)
+    errors |= extract.extract_full_tables_job(spark, full, bronze, run_ts=now)[1]
+    for name in todo.keys() - errors.keys():
+        run.mark(f"extract_{name}")
+
+    def arrived(name: str) -> DataFrame:
+        """Rows of a table landed before this run and by it."""
+        spec = ENTITIES[name]
+        types = {c: ("string" if c in spec.text_ids else t) for c, t in spec.columns}
+        types[RUN_TS] = "timestamp_ntz"
+        new, base = read_runs(spark, f"{bronze}/{name}", types), landed[name]
+        return base if new is None else union_evolving(base, new.select(*base.columns))
 
     # 2. Silver: everything landed, earlier runs and this run's. Marked done only
     # when every table merged; a rerun merges only what each table still lacks.
-    failed: set[str] = set()
+    failed = {f"silver_{name}" for name in errors}
     if not run.done("silver"):
-        merged_in = {}
-        for name, spec in ENTITIES.items():
-            types = {c: ("string" if c in spec.text_ids else t) for c, t in spec.columns}
-            types[RUN_TS] = "timestamp_ntz"
-            new = read_runs(spark, f"{bronze}/{name}", types)
-            base = landed[name]
-            merged_in[name] = base if new is None else union_evolving(base, new.select(*base.columns))
+        merged_in = {name: arrived(name) for name in ENTITIES if name not in errors}
         status = refresh.run_silver_refresh(spark, merged_in, silver_root, now,
                                             raise_on_failure=False)
-        failed = {f"silver_{r.entity}" for r in status.collect() if r.status != "OK"}
+        failed |= {f"silver_{r.entity}" for r in status.collect() if r.status != "OK"}
         if not failed:
             run.mark("silver")
 
@@ -138,7 +140,7 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
         if name.startswith("silver_"):
             return refresh.read_silver(spark, silver_root, name[len("silver_"):])
         if name.startswith("conformed_"):
-            return conform(landed[name[len("conformed_"):]], ENTITIES[name[len("conformed_"):]])
+            return conform(arrived(name[len("conformed_"):]), ENTITIES[name[len("conformed_"):]])
         if name in ("payments_current", "campaigns_current"):
             return snapshots.read_latest(spark, feeds_root, name)
         return snapshots.read_latest(spark, gold_root, name)

@@ -5,7 +5,8 @@ separated), ``entity`` (name stamped on every record), ``limit`` (records
 asked for, sent as the ``limit`` query parameter on http(s) URLs). A response
 body is a JSON array of flat objects; each object becomes one row holding its
 JSON text, so fields a schema does not know are kept for the parsing step. An
-HTTP error fails the task (and so the read), as a failed request should.
+HTTP error fails the task (and so the read), as a failed request should. So does a
+response with as many records as were asked for, since there may be more of them.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ class FeedReader(DataSourceReader):
             body = json.loads(resp.read().decode("utf-8"))
         if not isinstance(body, list):
             raise ValueError(f"{partition.url}: expected a JSON array")
+        asked = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query).get("limit")
+        if asked and len(body) >= int(asked[0]):
+            raise ValueError(f"{partition.url}: {len(body)} records, as many as asked for; raise the limit")
         for i, rec in enumerate(body):
             yield (self.entity, partition.url, i, json.dumps(rec, ensure_ascii=False))
 
