@@ -122,19 +122,21 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name, spec in ENTITIES.items():
         df = tables[name]
-        k, v = F.col(spec.key), F.col(spec.version)
-        first = F.min(RUN_TS).over(Window.partitionBy(spec.key, spec.version))
-        rows = df.select(k.isNotNull().alias("_k"), v.alias("_v"), F.col(RUN_TS).alias("_landed"),
-                         F.when(k.isNotNull() & v.isNotNull(), first).alias("_first"))
+        # counted by landing first, so rows without a key or version never meet in one task
+        landings = (df.select(F.col(spec.key).alias("_k"), F.col(spec.version).alias("_v"), F.col(RUN_TS).alias("_t"))
+                    .groupBy("_k", "_v", "_t").agg(F.count(F.lit(1)).alias("_n")))
+        first = F.min(F.when(F.col("_t").isNotNull(), F.struct("_t", "_n")))
+        rows = (landings.groupBy("_k", "_v").agg(first.alias("_first"), F.sum("_n").alias("_rows"))
+                .select("_k", "_v", "_rows", F.col("_first._t").alias("_landed"), F.col("_first._n").alias("_n")))
         found = rows.join(F.broadcast(lookup), F.to_date("_v") == F.col("d"), "left")
         same_day = F.try_element_at(F.filter("rts", lambda x: x > F.col("_v")), F.lit(1))
         nxt = (F.when(F.col("d").isNotNull(), F.coalesce(same_day, F.col("next_day_run")))
                .when(F.to_date("_v") > F.lit(bounds["last_day"]), F.lit(None))
                .otherwise(ntz_literal(bounds["first_run"])))
-        late = (F.col("_landed") == F.col("_first")) & (nxt < F.col("_landed"))
+        late = F.col("_k").isNotNull() & F.col("_v").isNotNull() & (nxt < F.col("_landed"))
         hours = F.timestamp_diff("MICROSECOND", F.col("_v"), F.col("_landed")) / F.lit(3_600_000_000.0)
-        parts.append(found.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                               F.count_if(late).alias("late_rows"),
+        parts.append(found.agg(F.lit(name).alias("table_name"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                               F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).alias("late_rows"),
                                F.max(F.when(late, hours)).alias("max_late_hours")))
     return _union(parts)
 
