@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 from leadlake.plans import churn
@@ -24,3 +25,30 @@ def test_every_paying_user_scored_once(spark, sf01):
     from leadlake.plans import gold
     payers = gold.fact_payments(spark, sf01).where("payment_status = 'SUCCESS' AND user_id IS NOT NULL")
     assert set(ids) == {r.user_id for r in payers.select("user_id").distinct().collect()}
+
+
+def test_known_signal_is_learned_from_before_the_cutoff(spark):
+    # made-up users: those who miss their sessions ask for their money back later
+    cutoff, rnd = dt.datetime(2025, 6, 1), random.Random(3)
+    early, late = cutoff - dt.timedelta(days=9), cutoff + dt.timedelta(days=9)
+    users = range(400)
+    leaves = {u: rnd.random() < 0.4 for u in users}
+    payments = spark.createDataFrame(
+        [(u, u, "SUCCESS", 100, early) for u in users] + [(1000, 1000, "SUCCESS", 100, late)],
+        "payment_id bigint, user_id bigint, payment_status string, paid_amount bigint, payment_datetime timestamp_ntz")
+    refunds = spark.createDataFrame(
+        [(u, 50, late) for u in users if leaves[u]] + [(u, 100, early) for u in users if not leaves[u]],
+        "payment_id bigint, refund_amount bigint, refund_datetime timestamp_ntz")
+    attendance = spark.createDataFrame(
+        [(u, rnd.random() < (0.3 if leaves[u] else 0.7), early) for u in users for _ in range(6)]
+        + [(u, leaves[u], late) for u in users for _ in range(50)],  # what follows must not count
+        "user_id bigint, attended_flag boolean, joined_at timestamp_ntz")
+    calls = spark.createDataFrame(
+        [], "user_id bigint, call_outcome string, duration_seconds bigint, call_datetime timestamp_ntz")
+    activities = spark.createDataFrame([], "user_id bigint, activity_type string, activity_date timestamp_ntz")
+    features = churn.churn_features(payments, refunds, calls, attendance, activities, cutoff)
+    rows = {r.user_id: r for r in features.collect()}
+    assert all(rows[u].label == leaves[u] and rows[u].sessions_recorded == 6 and rows[u].known for u in users)
+    assert not rows[1000].known and rows[1000].payments == 0
+    scored = churn.train_and_score(features)
+    assert scored.count() == 401 and scored.first().holdout_auc > 0.75
