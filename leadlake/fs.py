@@ -25,6 +25,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that match ``pattern``, in order."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or ())
+
+
+def publish_marker(spark: SparkSession, path: str, draft: str, text: str) -> None:
+    """Create a marker file at once: readers see all of ``text`` or no file.
+
+    It is written as ``draft`` and renamed. An existing marker raises ``FileExistsError``.
+    """
+    write_marker(spark, draft, text)
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs_and_path(spark, draft)[1], p):
+        raise FileExistsError(path)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (overwriting one of the same name)."""
     fs, p = _fs_and_path(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.columns import is_blank
 from leadlake.plans.feeds import FEED_TABLES, feed_lines
 from leadlake.session import work_root
-from leadlake.sinks.bronze import land_hourly, write_runs
+from leadlake.sinks.bronze import complete_runs, land_hourly, runs_in, write_runs
 from leadlake.sources.bronze import read_runs
 from leadlake.sources.landed import read_table
 
@@ -16,6 +16,7 @@ from leadlake.sources.landed import read_table
 def csv_roundtrip(df: DataFrame, table_path: str) -> DataFrame:
     """Land ``df`` as headered CSV runs and read it back by header name, typed as before."""
     write_runs(df, table_path)
+    complete_runs(df.sparkSession, table_path, runs_in(df))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     back = read_runs(df.sparkSession, table_path, types)
     return back.select(*df.columns)

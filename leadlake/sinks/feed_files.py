@@ -15,8 +15,9 @@ def _key_folders(key):
 
 def write_file_outputs(files: DataFrame, silver_root: str) -> None:
     """Write per-file Silver rows under entity/year/month/day/hour/batch_id, mirroring
-    the delivered file's key; rewriting a file replaces only its own folder."""
-    out = files.withColumns(_key_folders(F.col("object_key")))
+    the delivered file's key; rewriting a file replaces only its own folder. A file's rows,
+    at most a delivery buffer, are brought together, so each file has one output."""
+    out = files.withColumns(_key_folders(F.col("object_key"))).repartition("object_key")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("entity", "year", "month", "day", "hour", "batch_id").parquet(silver_root))
 

@@ -26,9 +26,10 @@ def test_csv_keeps_awkward_values_and_aligns_headers(spark, scratch):
     # a later run with another header is aligned by name
     later = spark.createDataFrame([(100, "y-value", "new", "r2", ts)],
                                   "id bigint, y string, x string, run_id string, run_timestamp timestamp_ntz")
-    from leadlake.sinks.bronze import write_runs
+    from leadlake.sinks.bronze import complete_runs, write_runs
     from leadlake.sources.bronze import read_runs
     write_runs(later, f"{scratch}/t")
+    complete_runs(spark, f"{scratch}/t", [("r2", ts)])
     both = read_runs(spark, f"{scratch}/t", {"id": "bigint", "run_timestamp": "timestamp_ntz"})
     r = {row.id: row for row in both.collect()}
     assert r[100].x == "new" and r[100].y == "y-value"

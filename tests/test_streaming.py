@@ -1,13 +1,20 @@
 """Streams over landed runs and delivered files equal the batch results, across restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlake.plans import feeds, refresh, silver
-from leadlake.sinks.bronze import write_runs
+from leadlake.sinks.bronze import complete_runs, runs_in, write_runs
+from leadlake.sources.bronze import run_folders
 from leadlake.sources.landed import read_table
 from leadlake.streaming import feed_stream, silver_stream
 
 
+def _land(df, path):
+    write_runs(df, path)
+    complete_runs(df.sparkSession, path, runs_in(df))
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.drop("ingested_datetime").collect())
 
@@ -17,13 +24,13 @@ def test_silver_stream_restart_equals_batch(spark, sf001, scratch):
     landed = read_table(spark, sf001, name)
     cut = landed.agg(F.percentile_approx("run_timestamp", 0.5)).first()[0]
     bronze, out, ckpt = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/ckpt"
-    write_runs(landed.where(F.col("run_timestamp") <= cut), f"{bronze}/{name}")
-    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), files_per_batch=7)
+    _land(landed.where(F.col("run_timestamp") <= cut), f"{bronze}/{name}")
+    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), runs_per_batch=7)
     first = silver_stream.stream_state(spark, out, (name,)).first()
-    write_runs(landed.where(F.col("run_timestamp") > cut), f"{bronze}/{name}")
-    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), files_per_batch=7)
+    _land(landed.where(F.col("run_timestamp") > cut), f"{bronze}/{name}")
+    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), runs_per_batch=7)
     # a restart with nothing new changes nothing
-    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), files_per_batch=7)
+    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,), runs_per_batch=7)
     state = silver_stream.stream_state(spark, out, (name,)).first()
     runs = landed.select("run_id").distinct().count()
     assert first.runs_merged < runs and state.runs_merged == runs
@@ -35,15 +42,35 @@ def test_silver_stream_restart_equals_batch(spark, sf001, scratch):
 def test_replayed_batch_merges_nothing_twice(spark, sf001, scratch):
     name = "refunds"
     landed = read_table(spark, sf001, name)
-    write_runs(landed, f"{scratch}/bronze/{name}")
-    paths = [r.path for r in spark.read.format("binaryFile")
-             .load(f"{scratch}/bronze/{name}/*/*/*/*/*.csv").select("path").collect()]
+    _land(landed, f"{scratch}/bronze/{name}")
+    paths = run_folders(spark, f"{scratch}/bronze/{name}")
     silver_stream.merge_batch(spark, name, paths, f"{scratch}/silver")
     once = _rows(refresh.read_silver(spark, f"{scratch}/silver", name))
     silver_stream.merge_batch(spark, name, paths, f"{scratch}/silver")
     assert _rows(refresh.read_silver(spark, f"{scratch}/silver", name)) == once
 
 
+def test_a_run_written_in_two_parts_is_merged_whole(spark, sf001, scratch):
+    name = "refunds"
+    landed = read_table(spark, sf001, name)
+    run = landed.groupBy("run_id").count().orderBy(F.desc("count")).first().run_id
+    earlier = landed.where(F.col("run_id") == landed.where(F.col("run_id") != run).first().run_id)
+    landed = landed.where((F.col("run_id") == run) & F.col("refund_id").isNotNull())
+    middle = landed.agg(F.median("refund_id")).first()[0]
+    bronze, out, ckpt = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/ckpt"
+    write_runs(landed.where(F.col("refund_id") <= middle), f"{bronze}/{name}")
+    _land(earlier, f"{bronze}/{name}")
+    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,))
+    assert silver_stream.stream_state(spark, out, (name,)).first().runs_merged == 1
+    write_runs(landed.where(F.col("refund_id") > middle), f"{bronze}/{name}")
+    complete_runs(spark, f"{bronze}/{name}", runs_in(landed))
+    silver_stream.run_until_caught_up(spark, bronze, out, ckpt, (name,))
+    merged = refresh.read_silver(spark, out, name).select("refund_id")
+    assert landed.select("refund_id").distinct().join(merged, "refund_id", "left_anti").isEmpty()
+    with pytest.raises(FileExistsError):
+        complete_runs(spark, f"{bronze}/{name}", runs_in(landed))
+
+
 def test_feed_stream_equals_current_snapshot(spark, sf001, scratch):
     lines = feeds.feed_lines(spark, sf001, "payments")
     lines.repartition(3, "object_key").write.parquet(f"{scratch}/incoming")
