@@ -1,5 +1,8 @@
 """Streams over landed runs and delivered files equal the batch results, across restarts."""
 
+import json
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +90,35 @@ def test_feed_stream_equals_current_snapshot(spark, sf001, scratch):
     assert per_file.select("batch_id").distinct().count() == with_records
 
 
+def test_delivered_files_are_streamed_whole(spark, scratch):
+    # made-up deliveries: a long file, then a later file with a newer and an older record
+    def deliver(hour, name, lines):
+        folder = pathlib.Path(scratch, "in/payments/year=2025/month=01/day=02", f"hour={hour}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(line + "\n" for line in lines))
+
+    def payment(i, status, day):
+        return json.dumps({"payment_id": i, "user_id": i, "amount": 5, "payment_status": status,
+                           "payment_datetime": f"2025-01-{day} 00:00:00.000000",
+                           "updated_at": f"2025-01-{day} 00:00:00.000000"})
+
+    def run():
+        feed_stream.start_files_stream(spark, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/errors",
+                                       f"{scratch}/state", f"{scratch}/ckpt", files_per_batch=1).awaitTermination()
+        return {r.payment_id: r.payment_status for r in feed_stream.current_snapshot(spark, f"{scratch}/state").collect()}
+
+    deliver("03", "a.json", [payment(i, "FAILED", "02") for i in range(400)] + ['{"payment_id": 7'])
+    assert run() == dict.fromkeys(range(400), "FAILED")
+    deliver("04", "b.json", [payment(0, "SUCCESS", "03"), payment(1, "SUCCESS", "01")])
+    assert run() == dict.fromkeys(range(400), "FAILED") | {0: "SUCCESS"}
+    outputs = spark.read.parquet(f"{scratch}/silver")
+    assert {tuple(r) for r in outputs.groupBy("object_key").count().collect()} == {
+        ("payments/year=2025/month=01/day=02/hour=03/a.json", 400),
+        ("payments/year=2025/month=01/day=02/hour=04/b.json", 2)}
+    assert len(outputs.inputFiles()) == 2
+    assert spark.read.parquet(f"{scratch}/errors").count() == 1
+
+
 def test_landing_stream_writes_each_record_once(spark, sf001, scratch):
     from leadlake.plans import landing
     from leadlake.streaming.landing_stream import start_landing
