@@ -35,7 +35,7 @@ class Phrases:
             ids = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text or ""))
             size = min(WINDOW, len(ids))
             for i in range(len(ids) - size + 1 if ids else 0):
-                owners.setdefault(size, {}).setdefault(ids[i:i + size], set()).add(str(item or ""))
+                owners.setdefault(size, {}).setdefault(ids[i:i + size], set()).add("" if item is None else str(item))
         self.by_length = [(n, np.array(list(found)), list(found.values())) for n, found in sorted(owners.items())]
         self.shortest = min(owners, default=0)
 

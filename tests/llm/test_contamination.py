@@ -17,7 +17,7 @@ def brute(text, items, window=13):
             for j in range(len(have) - n + 1):
                 if have[j:j + n] == want[i:i + n]:
                     hit |= set(range(j, j + n))
-                    found.add(str(item or ""))
+                    found.add("" if item is None else str(item))
     return len(have), sorted(hit), sorted(found)
 
 
@@ -49,6 +49,14 @@ def test_matches_brute_force(documents, spark):
         assert (r.n_words, covered, r.items) == brute(texts[r.doc_id], items)
 
 
+def test_item_zero_is_not_an_item_without_id(documents, spark):
+    items = [(0, "alpha beta gamma"), (None, "delta alpha"), (7, "gamma")]
+    texts = ["alpha beta gamma", "delta alpha", "gamma delta alpha beta gamma"]
+    got = contamination.find_passages(documents(texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r.items for r in got.collect()} == {0: ["0", "7"], 1: [""], 2: ["", "0", "7"]}
+    assert all(r.items == brute(texts[r.doc_id], items)[2] for r in got.collect())
+
+
 def test_rule_and_empty_tables(documents, spark):
     passage = " ".join(f"q{i}" for i in range(13))
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
