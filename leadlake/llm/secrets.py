@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from leadlake.llm.batches import map_texts
@@ -22,21 +23,20 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_RUN = re.compile(r"\S+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _UNFOLD = {b"\x1f\x8b": lambda d: zlib.decompressobj(31).decompress(d, UNFOLDED), b"\x78": lambda d: zlib.decompressobj().decompress(d, UNFOLDED),
            b"BZh": lambda d: bz2.BZ2Decompressor().decompress(d, UNFOLDED), b"\xfd7zXZ": lambda d: lzma.LZMADecompressor().decompress(d, UNFOLDED)}
 
 
 class Layer(NamedTuple):
-    """A text and where in the original each of its characters comes from (None: it is the original)."""
+    """A text and where in the original each of its characters starts and ends."""
 
     text: str
-    starts: list[int] | None = None
-    ends: list[int] | None = None
+    starts: np.ndarray
+    ends: np.ndarray
 
     def original(self, start: int, end: int) -> tuple[int, int]:
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+        return int(self.starts[start]), int(self.ends[end - 1])
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -52,35 +52,20 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each run without white space that holds URL or Unicode escapes, with one level of them resolved."""
-    done = 0
-    for escape in _ESCAPE.finditer(layer.text):
-        if escape.start() < done:
-            continue
-        left = max(done - 1, *(layer.text.rfind(c, done, escape.start()) for c in " \t\n\r")) + 1
-        done = _RUN.match(layer.text, escape.start()).end()
-        data, starts, ends, at = bytearray(), [], [], left
-        while at < done:
-            m = _ESCAPE.match(layer.text, at)
-            piece, end = layer.text[at], at + 1
-            if m:
-                end = m.end()
-                piece = bytes([int(m[0][1:], 16)]) if m[0][0] == "%" else chr(int(m[0][2:], 16))
-            new = piece if isinstance(piece, bytes) else piece.encode("utf-8", "replace")
-            start, stop = layer.original(at, end)
-            data += new
-            starts += [start] * len(new)
-            ends += [stop] * len(new)
-            at = end
-        text, byte, firsts, lasts = data.decode("utf-8", "replace"), 0, [], []
-        if text.encode("utf-8", "replace") != bytes(data):  # bytes that aren't UTF-8 stand for themselves
-            text = data.decode("latin-1")
-        for c in text:
-            size = len(c.encode()) if len(text) != len(data) else 1
-            firsts.append(starts[byte])
-            lasts.append(ends[byte + size - 1])
-            byte += size
-        yield Layer(text, firsts, lasts)
+    """The whole text with one level of its URL and Unicode escapes resolved, if it has any.
+
+    Each escape becomes one character. Escaped UTF-8 thus stays apart as bytes, which makes no
+    difference to credentials, as they are ASCII.
+    """
+    if not _ESCAPE.search(layer.text):
+        return
+    kept = np.ones(len(layer.text), bool)
+    for m in _ESCAPE.finditer(layer.text):
+        kept[m.start() + 1:m.end()] = False
+    first = np.flatnonzero(kept)
+    last = np.append(first[1:], len(kept)) - 1
+    text = _ESCAPE.sub(lambda m: chr(int(m[0][1 if m[0][0] == "%" else 2:], 16)), layer.text)
+    yield Layer(text, layer.starts[first], layer.ends[last])
 
 
 def _unfolded(layer: Layer) -> Iterator[Layer]:
@@ -101,7 +86,7 @@ def _unfolded(layer: Layer) -> Iterator[Layer]:
             continue
         if text and sum(c.isprintable() or c in "\t\n\r" for c in text) == len(text):
             start, end = layer.original(*m.span())
-            yield Layer(text, [start] * len(text), [end] * len(text))
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def find(text: str) -> list[tuple[str, int, int, bool]]:
@@ -112,7 +97,8 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
     it was decoded from, and counts only where no other of its kind lies.
     """
     found = [(*f, False) for f in scan(text)]
-    work, seen = [Layer(text)], {text}
+    places = np.arange(len(text) + 1)
+    work, seen = [Layer(text, places[:-1], places[1:])], {text}
     while work:
         layer = work.pop()
         for inner in (*_unescaped(layer), *_unfolded(layer)):

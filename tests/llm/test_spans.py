@@ -53,11 +53,17 @@ def test_secrets_in_encoded_layers():
         text = f"see é {layer} end"
         (kind, start, end, encoded), = secrets.find(text)
         assert (kind, encoded) == ("assign", True) and text[start:end].rstrip("=") in layer and end - start > len(layer) // 2
-    apart = "x%41\u00a0" * 50 + quote(inner, safe="")  # runs end at any white space
+    apart = "x%41\u00a0" * 50 + quote(inner, safe="")
     assert [apart[start:] for _, start, _, _ in secrets.find(apart)] == [quote(inner, safe="")]
     assert secrets.find("100%41%zz \\u12 " + "abcdefghijklmnopqrstuvwxyz" * 9) == []
 
 
+def test_escaped_secrets_with_plain_spaces():
+    for secret in (r'password\u0022: \u0022hunter2hunter2', "password%3D hunter2hunter2", "password %253D hunter2hunter2", r"token\x3d  hunter2hunter2"):
+        text = f"é%C3%A9 {secret} %41\nend"
+        assert [(kind, text[a:b], encoded) for kind, a, b, encoded in secrets.find(text)] == [("assign", secret, True)]
+
+
 def test_addresses_with_very_many_zeros():
     zeros = "0" * 5000
     assert list(personal.strict(f"{zeros}1.2.3.{zeros}")) == [("ip", 0, 10006)]
