@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -89,28 +92,40 @@ def _unfolded(layer: Layer) -> Iterator[Layer]:
             yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
+def _add(spans: list[tuple[int, int, bool]], start: int, end: int) -> None:
+    """Put an encoded find among those of its kind, which are in order and don't overlap.
+
+    It takes the place of encoded ones that lie within it, and gives way to all others that it meets.
+    """
+    first, last = bisect_right(spans, start, key=lambda s: s[1]), bisect_left(spans, end, key=lambda s: s[0])
+    if all(encoded and start <= a and b <= end for a, b, encoded in spans[first:last]):
+        spans[first:last] = [(start, end, True)]
+
+
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether it was encoded, for each credential, by start and then kind.
 
     Decoded layers join a worklist and are scanned and decoded like the text until nothing new
-    turns up; a layer seen before isn't taken again. A find in a decoded layer covers the characters
-    it was decoded from, and counts only where no other of its kind lies.
+    turns up; a layer seen before at the same place isn't taken again. A find in a decoded layer
+    covers the characters it was decoded from.
     """
-    found = [(*f, False) for f in scan(text)]
-    places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], {text}
+    found: dict[str, list[tuple[int, int, bool]]] = {kind: [] for kind in KINDS}
+    for kind, start, end in scan(text):
+        found[kind].append((start, end, False))
+    places, seen = np.arange(len(text) + 1), set()
+    work = [Layer(text, places[:-1], places[1:])]
     while work:
         layer = work.pop()
-        for inner in (*_unescaped(layer), *_unfolded(layer)):
-            if inner.text in seen:
+        for inner in chain(_unescaped(layer), _unfolded(layer)):
+            digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            place = (digest, *inner.original(0, len(inner.text)))
+            if place in seen:
                 continue
-            seen.add(inner.text)
+            seen.add(place)
             work.append(inner)
             for kind, a, b in scan(inner.text):
-                start, end = inner.original(a, b)
-                if not any(k == kind and s < end and start < e for k, s, e, _ in found):
-                    found.append((kind, start, end, True))
-    return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
+                _add(found[kind], *inner.original(a, b))
+    return sorted(((kind, *f) for kind in KINDS for f in found[kind]), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ def test_escaped_secrets_with_plain_spaces():
         assert [(kind, text[a:b], encoded) for kind, a, b, encoded in secrets.find(text)] == [("assign", secret, True)]
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    for inner in ("password = hunter2hunter2", "password = hunter2hunter2xx"):
+        for layer in (quote(inner, safe=""), base64.b64encode(inner.encode()).decode(), base64.b64encode(gzip.compress(inner.encode())).decode()):
+            for between in ("\n", " and "):
+                text = between.join([layer] * 3)
+                assert [text[a:b] for _, a, b, _ in secrets.find(text)] == [layer] * 3
+
+
 def test_addresses_with_very_many_zeros():
     zeros = "0" * 5000
     assert list(personal.strict(f"{zeros}1.2.3.{zeros}")) == [("ip", 0, 10006)]
