@@ -26,9 +26,11 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_UNFOLD = {b"\x1f\x8b": lambda d: zlib.decompressobj(31).decompress(d, UNFOLDED), b"\x78": lambda d: zlib.decompressobj().decompress(d, UNFOLDED),
-           b"BZh": lambda d: bz2.BZ2Decompressor().decompress(d, UNFOLDED), b"\xfd7zXZ": lambda d: lzma.LZMADecompressor().decompress(d, UNFOLDED)}
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]{16,}+)*+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)?+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+#: How compressed data begins in base64.
+_PACKED = re.compile("H4sI|eAE|eF4|eJ|eN|Qlpo|/Td6|_Td6")
+_UNFOLD = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 
 
 class Layer(NamedTuple):
@@ -71,25 +73,49 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
     yield Layer(text, layer.starts[first], layer.ends[last])
 
 
+def _values(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each base64 value: every line alone, and consecutive lines as one wrapped value.
+
+    Other text may stand before a wrapped value, so it is taken from the first line at each of the
+    four alignments, and from each line that begins like compressed data.
+    """
+    for m in _BASE64.finditer(text):
+        lines, size, aligned = [p.span() for p in _LINE.finditer(text, *m.span())], 0, set()
+        yield from ([line] for line in lines)
+        for i, (start, end) in enumerate(lines[:-1]):
+            if size % 4 not in aligned or _PACKED.match(text, start):
+                aligned.add(size % 4)
+                yield lines[i:]
+            size += end - start
+
+
+def _unpacked(data: bytes) -> tuple[bytes, int] | None:
+    """The contents of compressed data and how many bytes hold them; None if it isn't any."""
+    for mark, start in _UNFOLD.items():
+        if data.startswith(mark):
+            unfold = start()
+            try:
+                return unfold.decompress(data, UNFOLDED), len(data) - len(unfold.unused_data)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return None
+    return None
+
+
 def _unfolded(layer: Layer) -> Iterator[Layer]:
-    """The readable contents of base64 values, decompressed if they are compressed."""
-    for m in _BASE64.finditer(layer.text):
-        value = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    """The contents of base64 values, decompressed if they are compressed, with a character for each byte."""
+    for lines in _values(layer.text):
+        value = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
         data = base64.b64decode(value[:len(value) - (len(value) % 4 == 1)] + "==")
-        for mark, unfold in _UNFOLD.items():
-            if data.startswith(mark):
-                try:
-                    data = unfold(data)
-                except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                    pass
-                break
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
+        if not data:
             continue
-        if text and sum(c.isprintable() or c in "\t\n\r" for c in text) == len(text):
-            start, end = layer.original(*m.span())
-            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+        at, bits = np.concatenate([np.arange(a, b) for a, b in lines]), 8 * np.arange(len(data))
+        starts, ends = layer.starts[at[bits // 6]], layer.ends[at[(bits + 7) // 6]]
+        ends[-1] = layer.ends[lines[-1][1] - 1]  # with what pads the value
+        if unpacked := _unpacked(data):
+            data, used = unpacked
+            starts, ends = np.broadcast_to(starts[0], len(data)), np.broadcast_to(ends[used - 1], len(data))
+        if data:
+            yield Layer(data.decode("latin-1"), starts, ends)
 
 
 def _add(spans: list[tuple[int, int, bool]], start: int, end: int) -> None:

@@ -72,6 +72,22 @@ def test_repeated_encoded_secrets_are_all_found():
                 assert [text[a:b] for _, a, b, _ in secrets.find(text)] == [layer] * 3
 
 
+def test_secrets_in_wrapped_base64():
+    secret = "password = hunter2hunter2"
+    for before in range(30, 60):
+        inner = f"{'.' * before}\n{secret}\n\u00a0\u200d{'-' * 90}\ntoken: abcdefgh12\n".encode()
+        for lead in ("", "see\n", "/usr/share/some/folder\n"):
+            text = lead + base64.encodebytes(inner).decode() + "Regards"
+            spans = [text[a:b] for _, a, b, _ in secrets.find(text)]
+            assert len(spans) == 2 and len(spans[0].replace("\n", "")) >= len(secret) * 4 // 3
+    noise = random.Random(5).randbytes(300).hex(" ")
+    packed = base64.encodebytes(gzip.compress(f"{noise} {secret}".encode())).decode()
+    for lead in ("", "/usr/share/some/folders\n"):
+        text = f"{lead}{packed}end"
+        (_, start, end, _), = secrets.find(text)
+        assert start == len(lead) and end >= len(lead + packed) - 1
+
+
 def test_addresses_with_very_many_zeros():
     zeros = "0" * 5000
     assert list(personal.strict(f"{zeros}1.2.3.{zeros}")) == [("ip", 0, 10006)]
