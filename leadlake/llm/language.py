@@ -6,13 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.llm.batches import map_texts
-from leadlake.llm.sampling import bounded
+from leadlake.llm.sampling import bounded_each
 
-#: Labelled documents that the model learns from, and different words that it keeps.
+#: Labelled documents that the model learns from, and different words that it keeps, for each language.
 DOCUMENTS, WORDS = 5_000, 60_000
 #: Longest character n-gram, with marks at both ends of a word.
 LONGEST = 5
@@ -79,10 +79,12 @@ class _Scores(dict):
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Learn from documents with text and lang: the most frequent words of a bounded sample."""
-    known = bounded(docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), DOCUMENTS)
+    """Learn from documents with text and lang: the most frequent words of a bounded sample of each language."""
+    known = bounded_each(docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), DOCUMENTS, "lang")
     counts = (known.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-              .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(WORDS))
+              .groupBy("lang", "word").count())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counts = counts.withColumn("place", place).where(F.col("place") <= WORDS).drop("place").orderBy(F.desc("count"), "lang", "word")
     return LanguageModel([tuple(r) for r in counts.collect()])
 
 

@@ -17,3 +17,10 @@ def bounded(rows: DataFrame, most: int) -> DataFrame:
     if share >= 1:
         return rows
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def bounded_each(rows: DataFrame, most: int, group: str) -> DataFrame:
+    """About ``most`` rows of each value of ``group`` at random by doc_id, or all of a value that has fewer."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("group_size"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    return rows.join(F.broadcast(sizes), group).where(draw * F.col("group_size") < most * 1_000_000).drop("group_size")

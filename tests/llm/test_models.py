@@ -29,6 +29,17 @@ def test_language_of_odd_texts(documents):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_words(documents, monkeypatch):
+    monkeypatch.setattr(language, "DOCUMENTS", 50)
+    monkeypatch.setattr(language, "WORDS", 6)
+    texts = ["the cat and the dog ran home"] * 400 + ["el gato y el perro"] * 2
+    docs = documents(texts, lang=["en"] * 400 + ["es"] * 2)
+    model = language.train(docs)
+    assert model.languages == ["en", "es"] and {"gato", "perro", "the"} <= set(model.words)
+    rows = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
+    assert rows == {i: "en" if i < 400 else "es" for i in range(402)}
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     rows = (queries.quality_scores(spark, sf01).where("held_out")
             .join(read_table(spark, sf01, "labels").select("doc_id", "quality"), "doc_id").collect())
