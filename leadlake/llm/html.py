@@ -24,9 +24,16 @@ PAGES, MADE_UP = 400, 300
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _PARTS = re.compile(r"[a-z]+")
-
-#: Elements whose content is never text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "button", "option"}
+#: The end of the attributes of a tag that closes itself; a slash in a value without quotes doesn't.
+_CLOSED = re.compile(r"""(?<![^\s"'])/\Z""")
+
+#: Elements whose content is never text of the page and has no elements: all up to their end tag, or to the end of the page.
+RAW = {"script", "style", "noscript", "textarea", "title", "iframe"}
+#: Elements that begin a visible block again if a hidden element has no end tag.
+BLOCKS = {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article", "main", "section", "nav",
+          "header", "footer", "aside", "form"}
+#: Other elements whose content is never text of the page, and the start tags that end them. A template without an end tag has all the rest.
+HIDDEN = {"template": set(), "button": {"button"}, "select": {"select", "input", "textarea"}, "option": {"option", "optgroup"}, "svg": BLOCKS}
 #: Elements that have no content.
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 #: Elements inside a line of text; all others begin a new block.
@@ -57,6 +64,50 @@ class Element:
             parent.children.append(self)
 
 
+def _after_raw(page: str, at: int, tag: str) -> int:
+    """Where the raw text that begins at ``at`` ends."""
+    close = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
+    return close.end() if close else len(page)
+
+
+def _after_hidden(page: str, start: re.Match, outside: Element) -> int:
+    """Where a hidden element ends: after its end tag; without one, before the first visible block or what else ends it."""
+    hidden, at = start[2].lower(), start.end()
+    if hidden == "svg" and _CLOSED.search(start[3]):
+        return at
+    inside, above, block = [], None, None
+    while at < len(page):
+        m = _TOKEN.match(page, at)
+        tag = (m[2] or "").lower()
+        if m[1]:
+            if tag in inside:
+                while inside.pop() != tag:
+                    pass
+            elif tag == hidden:
+                return m.end()
+            elif hidden != "template":
+                if above is None:
+                    above, up = set(), outside
+                    while up:
+                        above.add(up.tag)
+                        up = up.parent
+                if tag in above:
+                    break
+        elif tag:
+            if tag in HIDDEN[hidden] and not {"foreignobject", "template"} & set(inside):
+                break
+            if tag in BLOCKS and block is None and hidden != "template":
+                block = at
+            if not ((tag == "svg" or "svg" in (hidden, *inside)) and _CLOSED.search(m[3])):
+                if tag in RAW:
+                    at = _after_raw(page, m.end(), tag)
+                    continue
+                if tag not in VOID:
+                    inside.append(tag)
+        at = m.end()
+    return at if block is None else block
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its blocks of text with their element."""
     root = here = Element("html", None)
@@ -92,8 +143,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     end_block()
                     here, link = up.parent, 0
         elif tag in RAW:
-            close = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            at = _after_raw(page, at, tag)
+        elif tag in HIDDEN:
+            at = _after_hidden(page, m, here)
         elif tag in VOID:
             text.append(" ")
             if tag == "hr":

@@ -34,6 +34,17 @@ def test_held_out_made_up_pages(trees):
     assert right / total > 0.95
 
 
+def test_hidden_elements_without_end_tag_hide_no_more_than_themselves():
+    article = "<article><p>One</p><p>Two</p></article>"
+    for hidden in ("<datalist><option value=a><option value=b></datalist>", "<svg width='9' />", "<svg/>", "<div><svg viewBox='0 0 9 9'><path d='M0'/></div>",
+                   "<select><option>x<option>y</select>", "<div><select><option>x</div>", "<button>x", "<svg><text>x", "<option>x",
+                   "<svg><title>x</title><foreignObject><div>x</div></foreignObject></svg>", "<button><div>x</div></button>",
+                   "<template><div><template>x</template></div></div>x</template>", "<script>'<p>x'</script>"):
+        for page in (f"<body>{hidden}{article}</body>", f"<body>{hidden}{article}{hidden}"):
+            assert [text for _, text in html.parse(page)[1]] == ["One", "Two"], page
+    assert html.parse(f"<script>x{article}")[1] == []
+
+
 def test_odd_pages(spark, trees):
     article = "<p>One &amp; two,\n  three &eacute;.</p><p><b>Four<br>five<p>six" * 3
     odd = [None, "", "plain words", "<", "<p", "<script>x", "<div a='", f"<nav><a>x</a></nav><article>{article}", "</p></div>", "<ul>" * 3000 + "deep"]
