@@ -12,7 +12,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import bpe, contamination, exact, html, language, near, personal, quality, scoring, secrets
+from leadlake.llm import (
+    alignment, bpe, contamination, exact, html, infill, language, minhash, near, personal, quality, scoring, secrets,
+)
 from leadlake.llm.sampling import fold
 from leadlake.sources.landed import read_table
 
@@ -99,3 +101,23 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = read_table(spark, root, "pages")
     return html.extract(pages, html.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"), digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, with digests of it and of the text put back."""
+    found = infill.restore(infill.fill_in_middle(read_table(spark, root, "documents")))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
+    return minhash.near_copies(read_table(spark, root, "documents"))
