@@ -9,7 +9,7 @@ files into one current row per payment or campaign.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.columns import (
@@ -113,17 +113,30 @@ def payment_files(lines: DataFrame, now=None, extras: list[str] = ()) -> DataFra
     another column has, letter case aside, gets ``extra_`` before it.
     """
     fields = F.from_json("line", "map<string,string>")
-    typed = records(lines, "payments").select(
-        "object_key", "line_no", *_payment_columns(), F.col("gateway_ref"),
-        F.array(*[fields[F.lit(n)] for n in extras]).cast("array<string>").alias("extras"))
-    best = latest(typed, ["object_key", "payment_id"],
-                  [F.col("payment_datetime").desc_nulls_last(), F.col("line_no").desc()])
-    found = best.withColumns({"batch_id": object_base_name("object_key"), "source": F.lit("api_payments"),
-                              "ingested_datetime": ingest_time(now or now_utc())})
+    found = _payment_rows(lines, F.array(*[fields[F.lit(n)] for n in extras]).cast("array<string>"), now)
     names = _extra_names(extras, list(PAYMENT_FILE_COLUMNS))
     return found.select(*PAYMENT_FILE_COLUMNS, *[F.col("extras")[i].alias(n) for i, n in enumerate(names)])
 
 
+def payment_outputs(lines: DataFrame, now=None) -> DataFrame:
+    """The rows of :func:`payment_files` with a map ``extras`` of the fields beyond the known ones.
+
+    No file's rows depend on what fields other files have.
+    """
+    known = F.array(*[F.lit(n) for n, _ in PAYMENT_FIELDS])
+    others = F.map_filter(F.from_json("line", "map<string,string>"), lambda k, v: ~F.array_contains(known, k))
+    return _payment_rows(lines, others, now).select(*PAYMENT_FILE_COLUMNS, "extras")
+
+
+def _payment_rows(lines: DataFrame, extras: Column, now) -> DataFrame:
+    typed = records(lines, "payments").select("object_key", "line_no", *_payment_columns(), F.col("gateway_ref"),
+                                              extras.alias("extras"))
+    best = latest(typed, ["object_key", "payment_id"],
+                  [F.col("payment_datetime").desc_nulls_last(), F.col("line_no").desc()])
+    return best.withColumns({"batch_id": object_base_name("object_key"), "source": F.lit("api_payments"),
+                             "ingested_datetime": ingest_time(now or now_utc())})
+
+
 def _campaign_columns() -> list:
     return [F.col("campaign_id"), F.col("platform"), F.col("source").alias("campaign_source"),
             F.col("daily_spend"), F.col("clicks"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake import fs
 from leadlake.functions.columns import is_blank
 from leadlake.plans.feeds import FEED_TABLES, feed_lines
 from leadlake.session import work_root
@@ -37,9 +40,10 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def read_landed_feeds(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON-lines files read back as text, with their entity and arrival-hour folders."""
-    schema = ("value string, entity string, year string, month string, day string, hour string")
-    return (spark.read.schema(schema).option("lineSep", "\n").text(path)
-            .select("entity", "year", "month", "day", "hour", F.col("value").alias("line")))
+    reader = spark.read.schema("value string, year string, month string, day string, hour string").option("lineSep", "\n")
+    return reduce(DataFrame.union, [
+        reader.text(f"{path}/{e}").select(F.lit(e).alias("entity"), "year", "month", "day", "hour", F.col("value").alias("line"))
+        for e in FEED_TABLES if fs.exists(spark, f"{path}/{e}")])
 
 
 def feed_land_hourly(spark: SparkSession, root: str) -> DataFrame:

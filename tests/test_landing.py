@@ -45,7 +45,7 @@ def test_landed_feed_files_read_back_as_delivered_lines(spark, sf001, scratch):
     back = read_feed_files(spark, f"{scratch}/feeds")
     assert sorted(r.line for r in back.collect()) == sorted(r.line for r in sent.collect())
     keys = {r.object_key.split("/")[0] for r in back.collect()}
-    assert keys == {"entity=payments", "entity=campaigns"}
+    assert keys == {"payments", "campaigns"}
 
 
 def test_run_feeds_fetches_and_delivers(spark, scratch):

@@ -128,6 +128,8 @@ def test_landing_stream_writes_each_record_once(spark, sf001, scratch):
     stream = (spark.readStream.schema("entity string, arrived_at timestamp_ntz, line string")
               .option("maxFilesPerTrigger", 2).parquet(f"{scratch}/in"))
     for _ in range(2):  # a restart with nothing new lands nothing again
-        start_landing(stream, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+        for entity in feeds.FEED_TABLES:
+            start_landing(stream.where(F.col("entity") == entity), f"{scratch}/out", entity, f"{scratch}/ckpt/{entity}",
+                          available_now=True).awaitTermination()
     back = landing.read_landed_feeds(spark, f"{scratch}/out")
     assert sorted(r.line for r in back.collect()) == sorted(r.line for r in sent.collect())
