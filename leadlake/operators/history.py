@@ -1,4 +1,4 @@
-"""Dimension history: Type 2 versions, incremental rebuild of touched keys, as-of lookup."""
+"""Dimension history: Type 2 versions, those of touched keys after each run, as-of lookup."""
 
 from __future__ import annotations
 
@@ -93,22 +93,20 @@ def scd2(obs: DataFrame, key: str, version: str, tracked: Sequence[str],
         _scd2_spread(heavy, key, version, tracked, start, end))
 
 
-def scd2_rebuild_touched(dim: DataFrame | None, history: DataFrame, step: DataFrame,
-                         key: str, version: str, tracked: Sequence[str]) -> DataFrame:
-    """Dimension after one step of observations; only keys the step touches are rebuilt.
+def scd2_after_each(rows: DataFrame, key: str, version: str, tracked: Sequence[str], commit: str,
+                    since: int) -> DataFrame:
+    """Type 2 versions of the keys that each commit from ``since`` on touches, as they stand after it.
 
-    ``history`` holds every landed row before the step and ``step`` the new
-    ones, both with ``run_timestamp``. The dimension alone is not enough: a
-    late observation between two collapsed ones needs them back.
-    Untouched keys keep their rows; touched keys are rebuilt from their full
-    history plus the step, so a late row splits an interval correctly.
+    ``rows`` are landed rows with ``run_timestamp`` and the number of the ``commit`` that brought them; those of
+    a touched key must be there from the first commit on, because a late observation between two
+    that were taken as one brings both back. Returns the columns of :func:`scd2` and ``commit``.
     """
-    touched = step.where(F.col(key).isNotNull()).select(key).distinct()
-    relevant = history.join(touched, key, "left_semi").unionByName(step)
-    rebuilt = scd2(observations(relevant, key, version, tracked), key, version, tracked)
-    if dim is None:
-        return rebuilt
-    return dim.join(touched, key, "left_anti").unionByName(rebuilt)
+    rows = rows.where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    touched = rows.where(F.col(commit) >= since).select(F.col(key).alias("_key"), F.col(commit).alias("_after")).distinct()
+    seen = rows.join(touched, (F.col(key) == F.col("_key")) & (F.col(commit) <= F.col("_after")))
+    seen = seen.withColumn("_state", F.struct(key, F.col("_after").alias(commit)))
+    found = scd2(observations(seen, "_state", version, tracked), "_state", version, tracked)
+    return found.select("_state.*", *[c for c in found.columns if c != "_state"])
 
 
 def as_of(facts: DataFrame, versions: DataFrame, by: str, at: str, start: str,

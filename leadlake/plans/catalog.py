@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.plans import audit, churn, feeds, gold, landing, refresh, silver
+from leadlake.plans import audit, churn, feeds, gold, landing, refresh, silver, user_history
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -21,7 +21,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                  "feed_campaigns_to_silver", "feed_quarantine", "feed_schema_drift",
                  "delivery_totals"]),
         (gold, ["fact_payments", "fact_activities", "dim_users_scd2", "dim_counselors_scd2",
-                "dim_users_scd2_incremental", "dim_campaigns", "net_revenue", "ltv_by_platform",
+                "dim_campaigns", "net_revenue", "ltv_by_platform",
                 "campaign_roi", "funnel_velocity", "funnel_velocity_quantiles",
                 "funnel_stage_counts", "stage_transitions", "funnel_leakage", "payment_failures",
                 "counselor_conversion", "call_duration_quantiles", "counselor_call_stats",
@@ -36,6 +36,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (audit, ["table_row_counts", "high_watermark", "run_metrics", "duplicate_rows_report",
                  "late_arrivals_report", "watermark_current", "watermark_monotone",
                  "data_quality_profile", "referential_integrity"]),
+        (user_history, ["dim_users_scd2_incremental"]),
         (refresh, ["silver_refresh"]),
         (landing, ["bronze_csv_roundtrip", "feed_land_hourly"]),
     ):

@@ -28,7 +28,7 @@ def _hours(a, b):
     return F.timestamp_diff("MICROSECOND", a, b) / F.lit(HOUR_US)
 
 
-def _sk(*parts) -> F.Column:
+def surrogate_key(*parts) -> F.Column:
     """A deterministic text surrogate key of the given values."""
     return F.sha2(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]), 256)
 
@@ -44,7 +44,7 @@ def users_scd2(conformed_users: DataFrame) -> DataFrame:
     """Type 2 user versions from every conformed landed users row."""
     obs = observations(conformed_users, "user_id", "updated_at", USER_TRACKED)
     dim = scd2(obs, "user_id", "updated_at", USER_TRACKED)
-    return dim.select(_sk(F.col("user_id"), F.col("effective_start_date")).alias("user_sk"),
+    return dim.select(surrogate_key(F.col("user_id"), F.col("effective_start_date")).alias("user_sk"),
                       "user_id", *USER_TRACKED, "effective_start_date", "effective_end_date",
                       "is_active")
 
@@ -54,14 +54,14 @@ def counselors_scd2(conformed_counselors: DataFrame) -> DataFrame:
     obs = observations(conformed_counselors, "counselor_id", "updated_at", COUNSELOR_TRACKED)
     dim = scd2(obs, "counselor_id", "updated_at", COUNSELOR_TRACKED)
     return dim.select(
-        _sk(F.col("counselor_id"), F.col("effective_start_date")).alias("counselor_sk"),
+        surrogate_key(F.col("counselor_id"), F.col("effective_start_date")).alias("counselor_sk"),
         "counselor_id", *COUNSELOR_TRACKED, "effective_start_date", "effective_end_date",
         "is_active")
 
 
 def campaigns_dim(current_campaigns: DataFrame) -> DataFrame:
     """The current campaigns with a surrogate key fixed by campaign id."""
-    return current_campaigns.select(_sk(F.lit("campaign"), F.col("campaign_id")).alias("campaign_sk"),
+    return current_campaigns.select(surrogate_key(F.lit("campaign"), F.col("campaign_id")).alias("campaign_sk"),
                                     *current_campaigns.columns)
 
 
@@ -756,52 +756,6 @@ def refund_reasons(spark: SparkSession, root: str) -> DataFrame:
     return refund_reasons_df(_s(spark, root, "refunds"))
 
 
-def users_scd2_incremental(conformed_users: DataFrame, store_root: str, steps: int = 6) -> DataFrame:
-    """Maintain the Type 2 user dimension run by run, rebuilding only touched users.
-
-    Runs are applied in ``(run_timestamp, run_id)`` order, grouped into
-    ``steps`` consecutive groups (the result does not depend on the grouping).
-    After each step the dimension and the full observation history are
-    committed as new snapshot versions; the next step reads them back, which
-    also cuts the lineage. Users a step does not touch keep their rows.
-    """
-    from leadlake.operators.history import scd2_rebuild_touched
-    from leadlake.sinks import snapshots
-
-    spark = conformed_users.sparkSession
-    tracked = list(USER_TRACKED)
-    # one row per extraction run: a short, calendar-bounded list
-    runs = [r.run_id for r in conformed_users.select("run_id", "run_timestamp").distinct()
-            .orderBy("run_timestamp", "run_id").collect()]
-    size = max(1, -(-len(runs) // max(1, steps)))
-    cols = ["user_id", "updated_at", "run_timestamp", *tracked]
-    for start in range(0, len(runs), size):
-        group = runs[start:start + size]
-        step = conformed_users.where(F.col("run_id").isin(group)).select(*cols)
-        dim_snap = snapshots.latest(spark, store_root, "dim_users")
-        hist_snap = snapshots.latest(spark, store_root, "user_observations")
-        dim = None if dim_snap is None else snapshots.read(spark, dim_snap)
-        history = (spark.createDataFrame([], step.schema) if hist_snap is None
-                   else snapshots.read(spark, hist_snap))
-        rebuilt = scd2_rebuild_touched(
-            None if dim is None else dim.drop("user_sk"), history, step, "user_id", "updated_at",
-            tracked)
-        new_dim = rebuilt.select(_sk(F.col("user_id"), F.col("effective_start_date")).alias("user_sk"),
-                                 "user_id", *tracked, "effective_start_date", "effective_end_date",
-                                 "is_active")
-        snapshots.commit(spark, store_root, "dim_users", new_dim, previous=dim_snap)
-        snapshots.commit(spark, store_root, "user_observations", history.unionByName(step),
-                         previous=hist_snap)
-    return snapshots.read_latest(spark, store_root, "dim_users")
-
-
-def dim_users_scd2_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The Type 2 user dimension maintained step by step over the landed runs."""
-    from leadlake.session import work_root
-    return users_scd2_incremental(inputs.conformed(spark, root, "users"),
-                                  work_root(spark, "dim-users"))
-
-
 def refund_lag_report_df(fact_payments: DataFrame, current_payments: DataFrame,
                          refunds: DataFrame) -> DataFrame:
     """Days from payment to refund per payment mode, over refunds of known payments.

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from leadlake.functions.columns import normalize_email, proper_name, restrict_domain, to_id, to_local
-from leadlake.operators.history import as_of, observations, scd2, scd2_rebuild_touched
+from leadlake.operators.history import as_of, observations, scd2, scd2_after_each
 from leadlake.plans import feeds, silver
 from leadlake.plans.extract import extract_cursor_tables_job, read_log
 from leadlake.sinks.delivery import deliver
@@ -170,7 +170,8 @@ def test_late_history_splits_an_interval(spark):
     tracked = ["email", "proper_name", "city"]
     dim = scd2(observations(early, "user_id", "updated_at", tracked), "user_id", "updated_at", tracked)
     assert dim.count() == 1
-    dim2 = scd2_rebuild_touched(dim, early, late, "user_id", "updated_at", tracked)
+    rows = early.selectExpr("*", "1 AS n").union(late.selectExpr("*", "2 AS n"))
+    dim2 = scd2_after_each(rows, "user_id", "updated_at", tracked, "n", since=2).drop("n")
     got = sorted((r.effective_start_date, r.email, r.effective_end_date, r.is_active) for r in dim2.collect())
     assert got == [(t1, "A", t2, False), (t2, "B", t3, False), (t3, "A", None, True)]
     full = scd2(observations(early.unionByName(late), "user_id", "updated_at", tracked),
