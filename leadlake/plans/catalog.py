@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.plans import audit, churn, feeds, gold, landing, refresh, silver, user_history
+from leadlake.plans import (
+    assignment, audit, churn, feeds, gold, landing, people, refresh, restatement, silver, user_history,
+)
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -36,6 +38,9 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (audit, ["table_row_counts", "high_watermark", "run_metrics", "duplicate_rows_report",
                  "late_arrivals_report", "watermark_current", "watermark_monotone",
                  "data_quality_profile", "referential_integrity"]),
+        (people, ["same_person_accounts"]),
+        (assignment, ["assign_unowned_leads"]),
+        (restatement, ["revenue_as_known"]),
         (user_history, ["dim_users_scd2_incremental"]),
         (refresh, ["silver_refresh"]),
         (landing, ["bronze_csv_roundtrip", "feed_land_hourly"]),
