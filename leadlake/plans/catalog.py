@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.plans import (
-    assignment, audit, churn, feeds, gold, landing, people, refresh, restatement, silver, user_history,
+    assignment, audit, churn, erasure, feeds, gold, landing, lead_scoring, people, refresh, restatement, silver,
+    user_history,
 )
 
 
@@ -41,6 +42,8 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (people, ["same_person_accounts"]),
         (assignment, ["assign_unowned_leads"]),
         (restatement, ["revenue_as_known"]),
+        (erasure, ["erase_user"]),
+        (lead_scoring, ["lead_win_model"]),
         (user_history, ["dim_users_scd2_incremental"]),
         (refresh, ["silver_refresh"]),
         (landing, ["bronze_csv_roundtrip", "feed_land_hourly"]),
