@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+#: Bits of the filter that keeps unwanted texts out of a shuffle.
+FILTER_BITS = 24
+
 
 def map_texts(docs: DataFrame, schema: str, start: Callable[[], Callable[[list[str]], Sequence]],
               keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -45,6 +48,17 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+def with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the text of their doc_id. A filter of fixed size first drops most texts that no row wants."""
+    bit = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    cell, mask = F.shiftright(bit, 6), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    wanted = rows.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    texts = (docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumn("cell", cell)
+             .join(F.broadcast(wanted), "cell").where(F.col("bits").bitwiseAND(mask) != 0))
+    return rows.join(texts.select("doc_id", "text"), "doc_id")
+
+
 def _pieces(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``most`` bytes (one longer text stays whole)."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()

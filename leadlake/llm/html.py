@@ -21,7 +21,9 @@ from leadlake.llm.boosting import BoostedTrees
 #: Pages that the trees learn from, besides made-up ones, and how many of those.
 PAGES, MADE_UP = 400, 300
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
+#: A comment, a declaration, a tag with its attributes, text, or a lone <. In a tag, a quote opens a value only right after =.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
+                    r"""((?:[\s/]*=)?+(?:[^>=]++|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)|=)*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 #: The end of the attributes of a tag that closes itself; a slash in a value without quotes doesn't.

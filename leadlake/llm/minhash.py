@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.llm.batches import map_texts
-from leadlake.llm.components import connected_components
+from leadlake.llm.batches import map_texts, with_texts
+from leadlake.operators.components import connected_components
 from leadlake.session import work_root
 
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
@@ -30,9 +30,6 @@ BANDS, ROWS = 40, 5
 #: Documents compared with each other in one block, and the word pairs that they may hold in all, about.
 BLOCK, BLOCK_PAIRS = 256, 4_000_000
 
-#: Bits of the filter that keeps texts of other documents out of the shuffle.
-FILTER_BITS = 24
-
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BAND = np.random.default_rng(13).integers(0, 1 << 63, (BANDS, ROWS + 1), np.uint64) | np.uint64(1)
 
@@ -109,20 +106,9 @@ def groups(sets: list[np.ndarray]) -> np.ndarray:
     return label
 
 
-def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` with the text of their doc_id. A filter of fixed size first drops most texts that no row wants."""
-    bit = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    cell, mask = F.shiftright(bit, 6), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    wanted = rows.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-    texts = (docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumn("cell", cell)
-             .join(F.broadcast(wanted), "cell").where(F.col("bits").bitwiseAND(mask) != 0))
-    return rows.join(texts.select("doc_id", "text"), "doc_id")
-
-
 def _links(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Edges (a, b) that connect what is similar within each block; ``blocks`` has block and doc_id."""
-    rows = (_with_texts(docs, blocks).select("block", "doc_id", "text")
+    rows = (with_texts(docs, blocks).select("block", "doc_id", "text")
             .repartition("block").sortWithinPartitions("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +204,7 @@ def _left_apart(docs: DataFrame, wide: DataFrame, found: DataFrame, path: str) -
         return lambda texts: [[word_pairs(t).view(np.int64) for t in texts]]
 
     ids = known.select("doc_id", "known").distinct()  # a document has one group, whatever its leaders
-    pairs = (map_texts(_with_texts(docs, ids), "pairs array<long>", start, keep=("doc_id", "known"))
+    pairs = (map_texts(with_texts(docs, ids), "pairs array<long>", start, keep=("doc_id", "known"))
              .select("doc_id", "known", F.explode("pairs").alias("pair")))
     spread = pairs.groupBy("pair").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low <> high")
     elsewhere = pairs.join(spread, "pair").groupBy("doc_id").agg(F.count(F.lit(1)).alias("elsewhere"))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm import overlap
-from leadlake.llm.batches import map_texts
-from leadlake.llm.components import connected_components
+from leadlake.llm.batches import map_texts, with_texts
+from leadlake.operators.components import connected_components
 from leadlake.session import work_root
 
 #: Keys of a set, and smallest hashes in each.
@@ -32,8 +32,6 @@ KEYS, HASHES = 32, 4
 BLOCK = 512
 #: Central documents of a large set that join each of its blocks.
 CENTRAL = 16
-#: Bits of the filter that keeps unconnected documents out of the shuffle of texts.
-FILTER_BITS = 24
 
 _rng = np.random.default_rng(5)
 _ODD = _rng.integers(0, 1 << 31, KEYS * HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -66,14 +64,7 @@ def _prints(docs: DataFrame) -> DataFrame:
 
 def _connected(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Links (a, b) found in ``blocks``, rows of block, doc_id and the group it is known to be in."""
-    bit = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    cell, mask = F.shiftright(bit, 6), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    wanted = blocks.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-    texts = (docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumn("cell", cell)
-             .join(F.broadcast(wanted), "cell").where(F.col("bits").bitwiseAND(mask) != 0)
-             .select("doc_id", "text"))
-    rows = (blocks.join(texts, "doc_id").select("block", "doc_id", "known", "text")
+    rows = (with_texts(docs, blocks).select("block", "doc_id", "known", "text")
             .repartition("block").sortWithinPartitions("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = small.union(dealt).union(_central(large)).withColumn("known", F.col("doc_id"))
     links = _stored(_connected(docs, blocks), f"{folder}/links")
     if not large.isEmpty():
-        links = links.union(_connected(docs, _unconnected(large, connected_components(links))))
+        links = links.union(_connected(docs, _unconnected(docs, large, connected_components(links), f"{folder}/outside")))
     found = connected_components(links.union(copies))
     return (prints.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
@@ -163,16 +154,39 @@ def _central(large: DataFrame) -> DataFrame:
     ]))).alias("block"), "best.doc_id")
 
 
-def _unconnected(large: DataFrame, found: DataFrame) -> DataFrame:
+def _may_link(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of ``known`` that can link with a document of another group.
+
+    A link takes so many common shingles for the sizes of both sets, and at least as many of a document's must
+    occur in other groups. Pages that share a template, but too little for a link, end here, however many there are.
+    """
+    def start():
+        return lambda texts: [[overlap.shingles(t).view(np.int64) for t in texts]]
+
+    sets = map_texts(with_texts(docs, known.select("doc_id", "known")), "shingles array<long>", start, keep=("doc_id", "known"))
+    shingles = sets.select("doc_id", "known", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.min("known").alias("low"), F.max("known").alias("high"))
+    counts = shingles.join(spread, "shingle").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("low") != F.col("high")).alias("elsewhere"))
+    known = known.join(counts, "doc_id")
+    known = known.join(known.groupBy("component").agg(F.min("n").alias("least")), "component")
+    partner = F.greatest("least", F.col("n") * overlap.SIMILARITY / 100)  # the smallest set that can link
+    enough = (100 + overlap.SIMILARITY) * F.col("elsewhere") >= overlap.SIMILARITY * (F.col("n") + partner)
+    return known.where(enough).drop("n", "elsewhere", "least", "size").join(
+        known.where(enough).groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+
+
+def _unconnected(docs: DataFrame, large: DataFrame, found: DataFrame, path: str) -> DataFrame:
     """Blocks that search the documents outside the largest group against all that may be similar.
 
     Those are all of the same connected documents or, where that is less work, all with the same key.
     """
     known = large.join(found.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "known"), "doc_id", "left")
     known = known.withColumn("known", F.coalesce("known", "doc_id"))
+    known = _stored(_may_link(docs, known), path)
     outside = (known.groupBy("component", "known", "size").agg(F.count(F.lit(1)).alias("alike"))
                .groupBy("component").agg((F.first("size") - F.max("alike")).alias("outside")).where("outside > 0"))
-    rows = large.groupBy("component").agg(F.sum("by_key").alias("rows"))
+    rows = known.groupBy("component").agg(F.sum("by_key").alias("rows"))
     known = known.drop("by_key").join(outside, "component").join(rows, "component")
     at_once = F.col("size") * _chunks(2 * F.col("size")) <= F.col("rows")  # rows either way, about
     few = known.where(at_once).select(F.col("component").alias("key"), "doc_id", "known", F.lit("f").alias("by"))

@@ -87,12 +87,18 @@ class ByteNetwork:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
-    """Learn ``labels.quality`` from a bounded sample of the labelled documents."""
+    """Learn ``labels.quality`` from a bounded sample of the labelled documents.
+
+    Without any there is nothing to learn: all texts then score 0.5, which rejects none.
+    """
     known = (labels.where("quality IS NOT NULL").select("doc_id", "quality").dropDuplicates(["doc_id"]))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= LONGEST)
     rows = texts.join(bounded(known, DOCUMENTS), "doc_id").select("text", "quality", "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     network = ByteNetwork()
+    if not rows:
+        network.weights[:] = 0
+        return network
     network.train([r.text for r in rows], [r.quality for r in rows])
     return network
 

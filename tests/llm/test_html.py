@@ -53,3 +53,11 @@ def test_odd_pages(spark, trees):
     assert len(rows) == len(odd) and rows[0] == rows[1] == rows[5] == ""
     assert rows[7] == "\n\n".join(["One & two, three é.", "Four five", "six"] * 3)
     assert html.extract(pages.limit(0), trees).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["<p title=it's>", '<p class="a"">', "<p title='a > b'>", '<p title="it\'s > all">', "<p data-x=a=b'c>", "<p a' b=\"c\">",
+                                 "<p title= \"x>y\" >", "<p =\">", "<p title=>"])
+def test_quotes_in_tags_lose_no_text(trees, tag):
+    parts = ["First of all, this is a sentence of the article.", "The second one isn't long, but it's here.", 'And "the third" ends it all.']
+    page = f"<html><body><article>{tag}{parts[0]}</p><p>{parts[1]}</p><p>{parts[2]}</p></article></body></html>"
+    assert html.main_text(page, trees) == "\n\n".join(parts)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from leadlake.llm import near, overlap
-from leadlake.llm.components import connected_components
+from leadlake.operators.components import connected_components
 
 
 def brute(texts):
@@ -65,6 +65,16 @@ def test_search_finds_all_groups():
     assert groups(found) == groups(similar)
 
 
+@pytest.mark.parametrize("pages", [60, 120])
+def test_pages_of_one_template_are_not_searched_again(documents, monkeypatch, pages):
+    """Pages that share two thirds of their shingles, but nothing of the rest, link with nothing."""
+    monkeypatch.setattr(near, "BLOCK", 8)
+    template, searched, connected = " ".join(f"t{i}" for i in range(140)), [], near._connected
+    monkeypatch.setattr(near, "_connected", lambda docs, blocks: searched.append(blocks.count()) or connected(docs, blocks))
+    rows = near.near_duplicates(documents([template + " " + " ".join(f"p{n}x{i}" for i in range(24)) for n in range(pages)])).collect()
+    assert all(r.component_id == r.doc_id for r in rows) and searched[1:] == [0]
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (100, 95), (7, 7), (200, 200), (None, 3)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -26,3 +26,18 @@ def test_each_stage_keeps_what_it_should(spark, sf001, scratch):
 def test_whole_rows_keep_clashing_names(documents):
     docs = documents(["a"], text_sha256=["t"])
     assert whole_rows(docs).select("row.*").collect() == docs.collect()
+
+
+def test_nothing_is_lost_without_labels_or_for_a_columns_name(spark, sf001, documents, monkeypatch):
+    docs = documents(["a b c d e f g", "a b c d e f g", None], **{"`meta.url`": ["u", "v", None]})
+    labels = read_table(spark, sf001, "labels").limit(0)
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+    assert corpus_pipeline.good_quality(spark, docs, "").collect() == docs.collect()
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_empty_tables_pass_all_stages(spark, sf001, documents):
+    docs = documents(["x"]).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf001).isEmpty()
