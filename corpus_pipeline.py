@@ -19,7 +19,7 @@ from leadlake.sources.landed import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality network, trained on the labelled ones, doesn't reject."""
+    """Documents that the quality network, trained on the labelled ones, doesn't reject; all of them without labels."""
     network = quality.train(docs, read_table(spark, root, "labels"))
     return quality.score(whole_rows(docs), network, keep=("row",)).where("predicted = 1").select("row.*")
 
@@ -32,7 +32,7 @@ def different_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest doc_id from each group of near copies."""
     others = near.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
