@@ -31,8 +31,8 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
 _LATIN = re.compile(rf" ?[{_L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 _BEYOND_LATIN = re.compile("[^\0-\xff]")
 
-#: Encoded matches, prefixes and token pairs that a task remembers; they only save time.
-REMEMBERED = 500_000
+#: Encoded matches, prefixes and token pairs that a Python worker remembers; they only save time, but it holds them for good.
+REMEMBERED = 120_000
 
 
 def split(text: str) -> list[str]:
@@ -174,13 +174,15 @@ class Vocabulary:
 class _Matches(dict):
     """Ids of split matches as bytes, encoded on first sight.
 
-    A new match is taken as an append to its longest prefix seen so far.
+    A new match is taken as an append to its longest prefix seen so far. When too many are held, only those
+    that come up again stay.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
         self.prefixes: dict[bytes, int] = {}
+        self.older: dict[str, bytes] = {}
 
     def table(self, data: bytes) -> list[int]:
         if len(data) > 64:
@@ -200,12 +202,15 @@ class _Matches(dict):
         return last
 
     def __missing__(self, match: str) -> bytes:
-        v, data = self.vocabulary, match.encode()
-        whole = v.ranks.get(data)
-        ids = v.walk(self.table(data)) if whole is None else [whole]
+        found = self.older.get(match)
+        if found is None:
+            v, data = self.vocabulary, match.encode()
+            whole = v.ranks.get(data)
+            found = np.array(v.walk(self.table(data)) if whole is None else [whole], np.int32).tobytes()
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        self[match] = found = np.array(ids, np.int32).tobytes()
+        self[match] = found
         return found
 
 
