@@ -54,17 +54,18 @@ def feed_land_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feeds(spark: SparkSession, endpoints: dict[str, list[str]], send,
-              limit: int = 1000) -> DataFrame:
+              limit: int = 1000, skip_by: str = "", complete: bool = False) -> DataFrame:
     """Fetch each feed's endpoints on the executors and deliver the records in chunks.
 
     ``endpoints`` maps an entity (``payments``, ``campaigns``) to its URLs;
-    ``send(entity, lines) -> rejected`` is the delivery client. Returns one
+    ``send(entity, lines) -> rejected`` is the delivery client. ``complete`` accepts endpoints that
+    always send as many records as asked for; ``skip_by`` pages through those that can skip some. Returns one
     result row per delivered chunk.
     """
     from leadlake.sinks.delivery import deliver
     from leadlake.sources.rest import read_feed
 
-    results = [deliver(read_feed(spark, urls, entity, limit), send)
+    results = [deliver(read_feed(spark, urls, entity, limit, skip_by, complete), send)
                for entity, urls in endpoints.items()]
     out = results[0]
     for r in results[1:]:

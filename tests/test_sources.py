@@ -1,5 +1,6 @@
 import io
 import json
+import urllib.parse
 import urllib.request
 
 import pytest
@@ -17,6 +18,22 @@ def test_a_full_response_fails_instead_of_losing_records(monkeypatch):
         list(FeedReader({"limit": "3"}).read(part))
 
 
+def test_endpoints_that_are_complete_or_can_skip_records(monkeypatch):
+    records = [{"n": i} for i in range(7)]
+
+    def respond(url, timeout):
+        query = {k: int(v[0]) for k, v in urllib.parse.parse_qs(urllib.parse.urlsplit(url).query).items()}
+        start = query.get("offset", 0)
+        return io.BytesIO(json.dumps(records[start:start + query["limit"]]).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", respond)
+    part = UrlPartition("http://feed.example/payments")
+    assert len(list(FeedReader({"limit": "3", "complete": "true"}).read(part))) == 3
+    for limit in ("3", "7", "9"):
+        rows = list(FeedReader({"limit": limit, "skip_by": "offset"}).read(part))
+        assert [(r[2], json.loads(r[3])["n"]) for r in rows] == [(i, i) for i in range(7)]
+
+
 def test_selected_keys_of_a_source_without_times(spark):
     users = spark.createDataFrame([(1,), (2,)], "user_id long")
     rows = selected_keys({"users": users}).collect()
