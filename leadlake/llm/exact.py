@@ -4,7 +4,8 @@ The index holds one entry for each different text. Entries lie in bucket folders
 the leading bits of the text's hash: the directory doubles until no bucket is overfull,
 and a bucket that was not overfull before a doubling stays one folder. Writing tasks own
 ranges of hash values. Texts whose hashes collide are chained as separate entries,
-told apart by comparing their bytes. Only DataFrame functions are used.
+told apart by comparing their bytes. A lookup goes from a text's hash to its slot in the directory
+and on to the slot's bucket, and reads no other buckets. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from leadlake.llm.batches import whole_rows
 from leadlake.session import work_root
 
 #: Entries (about 80 bytes each) that a bucket may hold before it is split.
-BUCKET_ENTRIES = 4_000_000
+BUCKET_ENTRIES = 200_000
 
 _ID_SPAN = 2 * 10 ** 19  # more than twice any long
 
@@ -78,7 +79,8 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
      .agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("best"))
      .drop("body").write.parquet(f"{path}/entries"))
     entries = spark.read.parquet(f"{path}/entries")
-    directory = _directory(entries, capacity)
+    _directory(entries, capacity).write.parquet(f"{path}/directory")
+    directory = spark.read.parquet(f"{path}/directory")
     depth = directory.agg(F.max("depth")).first()[0] or 0
     (entries.withColumn("slot", _slot(F.col("key"), depth))
      .join(F.broadcast(directory.drop("depth")), "slot").drop("slot")
@@ -86,14 +88,26 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
      .write.partitionBy("bucket").parquet(f"{path}/buckets"))
 
 
-def look_up(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def buckets_of(docs: DataFrame, path: str) -> list[str]:
+    """The buckets of the index at ``path`` that the texts of ``docs`` lead to, by hash and slot."""
+    directory = docs.sparkSession.read.parquet(f"{path}/directory")
+    depth = directory.agg(F.max("depth")).first()[0] or 0
+    slots = docs.select(_slot(F.xxhash64(_normalised(F.col("text"))), depth).alias("slot")).distinct()
+    return sorted(r.bucket for r in slots.join(F.broadcast(directory), "slot").select("bucket").distinct().collect())
+
+
+def look_up(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",), indexed: bool = False) -> DataFrame:
     """Each row of ``docs`` with its entry in the index at ``path``.
 
-    Returns ``keep``, ``keep_id`` (the document that stays), ``group_size``, ``kept`` and
+    Only the buckets that the rows lead to are read. With ``indexed``, ``docs`` are the rows that the
+    index was built from, which lead to all buckets, so that needn't be found out. Returns ``keep``, ``keep_id`` (the document that stays), ``group_size``, ``kept`` and
     ``text_sha256``. Rows whose text isn't in the index are left out.
     """
     entries = docs.sparkSession.read.schema(
-        "key long, text_sha256 string, group_size long, best decimal(32,0)").parquet(f"{path}/buckets")
+        "key long, text_sha256 string, group_size long, best decimal(32,0), bucket string").parquet(f"{path}/buckets")
+    if not indexed:
+        entries = entries.where(F.col("bucket").isin(buckets_of(docs, path)))
+    entries = entries.drop("bucket")
     span = _whole(_ID_SPAN)
     length = F.floor((F.col("best") + _whole(_ID_SPAN // 2)) / span)
     stays = (length.cast("decimal(10,0)") * span - F.col("best")).cast("long")
@@ -112,12 +126,12 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFra
     """
     path = work_root(docs.sparkSession, "exact-index")
     build_index(docs, path, capacity)
-    return look_up(docs, path)
+    return look_up(docs, path, indexed=True)
 
 
 def drop_exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """One row of ``docs`` for each different text, white space aside; see :func:`exact_duplicates`."""
     path = work_root(docs.sparkSession, "exact-index")
     build_index(docs, path, capacity)
-    kept = look_up(whole_rows(docs), path, keep=("row",)).where("kept")
+    kept = look_up(whole_rows(docs), path, keep=("row",), indexed=True).where("kept")
     return kept.dropDuplicates(["text_sha256"]).select("row.*")

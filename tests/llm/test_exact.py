@@ -1,3 +1,5 @@
+import re
+
 from leadlake.llm import exact, queries
 from tests.oracle import assert_same
 
@@ -22,6 +24,19 @@ def test_overfull_buckets_split(documents, scratch):
     assert exact.look_up(docs, scratch + "/i").count() == 101
 
 
+def test_lookup_reads_only_the_buckets_it_needs(documents, scratch):
+    docs = documents([f"text {i}" for i in range(100)])
+    exact.build_index(docs, scratch + "/i", capacity=5)
+    few = documents(["text 7", "text7"])
+    needed = exact.buckets_of(few, scratch + "/i")
+    found = exact.look_up(few, scratch + "/i")
+    assert len(needed) == 1 and {(r.doc_id, r.keep_id) for r in found.collect()} == {(0, 7), (1, 7)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^]]*bucket#\d+ = {needed[0]}", plan)
+    assert exact.look_up(documents(["unknown"]), scratch + "/i").count() == 0
+    assert exact.look_up(few.limit(0), scratch + "/i").count() == 0
+
+
 def test_empty_table_and_rows_without_id(documents, spark):
     assert exact.exact_duplicates(documents(["x"]).limit(0)).count() == 0
     docs = spark.createDataFrame([(None, "a"), (3, "a"), (None, "b"), (3, "a")], "doc_id long, text string")
