@@ -9,7 +9,9 @@ logistic model trained on the resulting probabilities decides which patterns of
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -97,8 +99,10 @@ def candidates(text: str) -> list[dict]:
     """All spans to decide on, strict ones first, each by kind and start."""
     found = [(*f, False) for f in strict(text)]
     taken = sorted((a, b) for _, a, b, _ in found)
+    reach = list(accumulate((b for _, b in taken), max))  # where the spans so far end at the latest
     for kind, a, b in _loose(text):
-        if not any(x < b and a < y for x, y in taken):
+        before = bisect_left(taken, (b,))  # spans that start before this one ends
+        if not before or reach[before - 1] <= a:
             found.append((kind, a, b, True))
     return [{"kind": k, "start": a, "end": b, "extra": x, "votes": _votes(text, k, a, b, not x)} for k, a, b, x in found]
 

@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame
 from leadlake.llm.batches import map_texts
 
 KINDS = ("assign", "access", "hex")
-#: Most characters that one compressed value may unfold to; a longer one is scanned up to there.
-UNFOLDED = 1 << 24
+#: Bytes of a compressed value's contents that are scanned at a time, and how many of them the next piece repeats.
+PIECE, REPEATED = 1 << 24, 1 << 20
+#: Lines of a wrapped value that are tried first for a compressed value.
+TRIED = 32
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: An escape, also one whose own first character was escaped any number of times.
+_ESCAPE = re.compile(r"%(?:25)*[0-9A-Fa-f]{2}|\\u(?:005[Cc]u)*[0-9A-Fa-f]{4}|\\x(?:5[Cc]x)*[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]{16,}+)*+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)?+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
 #: How compressed data begins in base64.
-_PACKED = re.compile("H4sI|eAE|eF4|eJ|eN|Qlpo|/Td6|_Td6")
+_PACKED = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]|Qlpo|[/_]Td6")
 _UNFOLD = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 
 
@@ -57,7 +60,7 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """The whole text with one level of its URL and Unicode escapes resolved, if it has any.
+    """The whole text with its URL and Unicode escapes resolved, if it has any.
 
     Each escape becomes one character. Escaped UTF-8 thus stays apart as bytes, which makes no
     difference to credentials, as they are ASCII.
@@ -69,7 +72,7 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         kept[m.start() + 1:m.end()] = False
     first = np.flatnonzero(kept)
     last = np.append(first[1:], len(kept)) - 1
-    text = _ESCAPE.sub(lambda m: chr(int(m[0][1 if m[0][0] == "%" else 2:], 16)), layer.text)
+    text = _ESCAPE.sub(lambda m: chr(int(m[0][-4 if m[0][1] == "u" else -2:], 16)), layer.text)
     yield Layer(text, layer.starts[first], layer.ends[last])
 
 
@@ -77,47 +80,76 @@ def _values(text: str) -> Iterator[list[tuple[int, int]]]:
     """The lines of each base64 value: every line alone, and consecutive lines as one wrapped value.
 
     Other text may stand before a wrapped value, so it is taken from the first line at each of the
-    four alignments, and from each line that begins like compressed data.
+    four alignments, and from each line in which compressed data begins, as far as that goes.
     """
     for m in _BASE64.finditer(text):
         lines, size, aligned = [p.span() for p in _LINE.finditer(text, *m.span())], 0, set()
         yield from ([line] for line in lines)
         for i, (start, end) in enumerate(lines[:-1]):
-            if size % 4 not in aligned or _PACKED.match(text, start):
+            if size % 4 not in aligned:
                 aligned.add(size % 4)
                 yield lines[i:]
+            elif _PACKED.match(text, start) and (taken := _packed_lines(text, lines, i)):
+                yield lines[i:i + taken]
             size += end - start
 
 
-def _unpacked(data: bytes) -> tuple[bytes, int] | None:
-    """The contents of compressed data and how many bytes hold them; None if it isn't any."""
-    for mark, start in _UNFOLD.items():
-        if data.startswith(mark):
-            unfold = start()
-            try:
-                return unfold.decompress(data, UNFOLDED), len(data) - len(unfold.unused_data)
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return None
-    return None
+def _packed_lines(text: str, lines: list[tuple[int, int]], first: int) -> int:
+    """How many lines hold the compressed value that begins in line ``first``, or somewhat more; 0 if none begins there."""
+    count = TRIED
+    while True:
+        data = _decoded(text, lines[first:first + count])
+        used = 0
+        for _, used in _unpacked(data):
+            pass
+        if not used or used < len(data) or first + count >= len(lines):
+            return count if used else 0
+        count *= 8
+
+
+def _decoded(text: str, lines: list[tuple[int, int]]) -> bytes:
+    value = "".join(text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    return base64.b64decode(value[:len(value) - (len(value) % 4 == 1)] + "==")
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """The contents of compressed data, piece by piece, and how many bytes have been read for them; nothing if it isn't any."""
+    unfold = next((start() for mark, start in _UNFOLD.items() if data.startswith(mark)), None)
+    rest, last = data, b""
+    while unfold and not unfold.eof:
+        try:
+            piece = unfold.decompress(rest, PIECE)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            return
+        if not piece:
+            return
+        rest = getattr(unfold, "unconsumed_tail", b"")
+        yield last + piece, len(data) - len(rest) - len(unfold.unused_data)
+        last = piece[-REPEATED:]
 
 
 def _unfolded(layer: Layer) -> Iterator[Layer]:
     """The contents of base64 values, decompressed if they are compressed, with a character for each byte."""
     for lines in _values(layer.text):
-        value = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
-        data = base64.b64decode(value[:len(value) - (len(value) % 4 == 1)] + "==")
+        data = _decoded(layer.text, lines)
         if not data:
             continue
-        at, bits = np.concatenate([np.arange(a, b) for a, b in lines]), 8 * np.arange(len(data))
+        at, bits = np.concatenate([np.arange(a, b, dtype=np.int32) for a, b in lines]), 8 * np.arange(len(data))
         starts, ends = layer.starts[at[bits // 6]], layer.ends[at[(bits + 7) // 6]]
         ends[-1] = layer.ends[lines[-1][1] - 1]  # with what pads the value
-        if unpacked := _unpacked(data):
-            data, used = unpacked
-            starts, ends = np.broadcast_to(starts[0], len(data)), np.broadcast_to(ends[used - 1], len(data))
-        if data:
+        packed = False
+        for piece, used in _unpacked(data):
+            packed = True
+            yield Layer(piece.decode("latin-1"), np.broadcast_to(starts[0], len(piece)), np.broadcast_to(ends[used - 1], len(piece)))
+        if not packed:
             yield Layer(data.decode("latin-1"), starts, ends)
 
 
+def _layers(layer: Layer) -> Iterator[Layer]:
+    """What one step of decoding makes of a layer."""
+    return chain(_unescaped(layer), _unfolded(layer))
+
+
 def _add(spans: list[tuple[int, int, bool]], start: int, end: int) -> None:
     """Put an encoded find among those of its kind, which are in order and don't overlap.
 
@@ -131,26 +163,28 @@ def _add(spans: list[tuple[int, int, bool]], start: int, end: int) -> None:
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether it was encoded, for each credential, by start and then kind.
 
-    Decoded layers join a worklist and are scanned and decoded like the text until nothing new
-    turns up; a layer seen before at the same place isn't taken again. A find in a decoded layer
-    covers the characters it was decoded from.
+    A worklist holds the layers being decoded. Each new layer is scanned and joins it, until nothing
+    new turns up; one seen before at the same place isn't taken again. A layer is made only
+    when its turn comes, so few are in memory at once. A find in a decoded layer covers the
+    characters it was decoded from.
     """
     found: dict[str, list[tuple[int, int, bool]]] = {kind: [] for kind in KINDS}
     for kind, start, end in scan(text):
         found[kind].append((start, end, False))
-    places, seen = np.arange(len(text) + 1), set()
-    work = [Layer(text, places[:-1], places[1:])]
+    places, seen = np.arange(len(text) + 1, dtype=np.int32), set()
+    work = [_layers(Layer(text, places[:-1], places[1:]))]
     while work:
-        layer = work.pop()
-        for inner in chain(_unescaped(layer), _unfolded(layer)):
-            digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            place = (digest, *inner.original(0, len(inner.text)))
-            if place in seen:
-                continue
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        place = (digest, *inner.original(0, len(inner.text)))
+        if place not in seen:
             seen.add(place)
-            work.append(inner)
             for kind, a, b in scan(inner.text):
                 _add(found[kind], *inner.original(a, b))
+            work.append(_layers(inner))
     return sorted(((kind, *f) for kind in KINDS for f in found[kind]), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

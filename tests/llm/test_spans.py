@@ -1,10 +1,14 @@
 """Credentials and personal data. All values are made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import random
 import re
+import time
+import zlib
 from urllib.parse import quote
 
 from leadlake.llm import personal, queries, secrets
@@ -88,6 +92,42 @@ def test_secrets_in_wrapped_base64():
         assert start == len(lead) and end >= len(lead + packed) - 1
 
 
+def test_compressed_values_are_scanned_to_their_end(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "REPEATED", 100)
+    noise = random.Random(6)
+    for size in (960, 990, 1010, 5000):
+        inner = "".join(noise.choice("klmnop \n") for _ in range(size)) + " password = hunter2hunter2 end"
+        for pack in (gzip.compress, bz2.compress, lzma.compress, zlib.compress):
+            text = f"see {base64.b64encode(pack(inner.encode())).decode()} end"
+            assert [kind for kind, *_ in secrets.find(text)] == ["assign"]
+
+
+def test_long_texts_take_time_in_proportion():
+    noise = random.Random(7)
+
+    def seconds(work, text):
+        start = time.process_time()
+        work(text)
+        return time.process_time() - start
+
+    wrapped = base64.encodebytes(noise.randbytes(1 << 20)).decode()
+    cookies = "\n".join(base64.b64encode(zlib.compress(noise.randbytes(40))).decode() for _ in range(3000))
+    escapes = "%" + "25" * 20_000
+    listed = "".join(f"a{i}@example.com 10.0.0.{i % 256} 5550{i:06d} " for i in range(3000))
+    for work, text in ((secrets.find, wrapped), (secrets.find, cookies), (secrets.find, escapes), (personal.candidates, listed)):
+        assert seconds(work, text * 4) < 10 * seconds(work, text) + 0.5
+
+
+def test_candidates_never_meet_plain_finds():
+    pick = random.Random(8)
+    parts = ["a.b@c.de", " ", "(at)", "x [at] y.org", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999", "12345678", "-", "/", "55"]
+    for _ in range(2000):
+        found = personal.candidates("".join(pick.choice(parts) for _ in range(pick.randrange(1, 14))))
+        plain = [(f["start"], f["end"]) for f in found if not f["extra"]]
+        assert not any(a < f["end"] and f["start"] < b for f in found if f["extra"] for a, b in plain)
+
+
 def test_addresses_with_very_many_zeros():
     zeros = "0" * 5000
     assert list(personal.strict(f"{zeros}1.2.3.{zeros}")) == [("ip", 0, 10006)]
