@@ -10,6 +10,7 @@ failed is reported as SKIPPED; the run raises at the end if anything failed.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ from leadlake.sinks import snapshots
 from leadlake.sources.bronze import read_runs
 from leadlake.spec import CURSOR_TABLES, ENTITIES, FULL_TABLES, RUN_TS
 
+log = logging.getLogger(__name__)
+
+#: Feeds and how the current snapshot of each is made from its lines.
+FEEDS = {"payments": feeds.current_payments, "campaigns": feeds.current_campaigns}
+
 STATUS_DDL = "layer string, table_name string, rows bigint, status string"
 
 #: Gold tables: name -> (inputs, builder over a dict of input DataFrames).
@@ -128,13 +134,17 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
         if not failed:
             run.mark("silver")
 
-    # 3. feed snapshots
-    if not run.done("feeds"):
-        _commit(spark, feeds_root, "payments_current",
-                feeds.current_payments(feed_line_frames["payments"]))
-        _commit(spark, feeds_root, "campaigns_current",
-                feeds.current_campaigns(feed_line_frames["campaigns"]))
-        run.mark("feeds")
+    # 3. feed snapshots; a feed that fails holds back only what depends on it
+    for entity, current in FEEDS.items():
+        name = f"{entity}_current"
+        if run.done(f"feed_{entity}"):
+            continue
+        try:
+            _commit(spark, feeds_root, name, current(feed_line_frames[entity]))
+            run.mark(f"feed_{entity}")
+        except Exception as error:  # the next run tries again
+            log.warning("%s failed: %s", name, error)
+            failed.add(name)
 
     def table(name: str) -> DataFrame:
         if name.startswith("silver_"):
@@ -157,14 +167,16 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
                 return name, False
             if snapshots.latest(spark, gold_root, name) is not None and run.done(f"table_{name}"):
                 return name, True
-            inputs = {d: table(d) for d in deps}
-            for extra in ("conformed_users", "conformed_counselors"):
-                inputs[extra] = table(extra)
             try:
+                inputs = {d: table(d) for d in deps}
+                for entity in ("users", "counselors"):
+                    if f"silver_{entity}" in deps:
+                        inputs[f"conformed_{entity}"] = table(f"conformed_{entity}")
                 _commit(spark, gold_root, name, fn(inputs))
                 run.mark(f"table_{name}")
                 return name, True
-            except Exception:  # reported as FAILED below, dependants skipped
+            except Exception as error:  # reported below, dependants skipped
+                log.warning("%s failed: %s", name, error)
                 return name, False
 
         with ThreadPoolExecutor(max_workers=4) as pool:
@@ -179,8 +191,9 @@ def run_daily(spark: SparkSession, root: str, sources: dict[str, DataFrame],
         t = f"silver_{name}"
         df = None if t in failed else refresh.read_silver(spark, silver_root, name)
         rows.append(("silver", t, None if df is None else df.count(), "OK" if df is not None else "SKIPPED"))
-    for name in ("payments_current", "campaigns_current"):
-        rows.append(("feed", name, snapshots.read_latest(spark, feeds_root, name).count(), "OK"))
+    for name in (f"{entity}_current" for entity in FEEDS):
+        df = None if name in failed else snapshots.read_latest(spark, feeds_root, name)
+        rows.append(("feed", name, None if df is None else df.count(), "OK" if df is not None else "SKIPPED"))
     for name in GOLD:
         df = None if name in failed else snapshots.read_latest(spark, gold_root, name)
         rows.append(("gold", name, None if df is None else df.count(),
