@@ -27,6 +27,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 "dim_campaigns", "net_revenue", "ltv_by_platform",
                 "campaign_roi", "funnel_velocity", "funnel_velocity_quantiles",
                 "funnel_stage_counts", "stage_transitions", "funnel_leakage", "payment_failures",
+                "payment_mode_adoption", "mentor_session_attendance",
                 "counselor_conversion", "call_duration_quantiles", "counselor_call_stats",
                 "calls_by_team_at_call_time", "counselor_at_payment", "engagement_score",
                 "session_attendance_rates", "churn_signals", "touches_before_payment",

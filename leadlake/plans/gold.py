@@ -199,6 +199,15 @@ def payment_failures_df(current_payments: DataFrame) -> DataFrame:
     return by_mode.unionByName(by_reason)
 
 
+def payment_mode_adoption_df(current_payments: DataFrame) -> DataFrame:
+    """Per local month and payment mode: successful payments, their payers and the mode's share of the month."""
+    modes = (current_payments.where(F.col("payment_status") == PAID)
+             .groupBy(F.trunc(to_local("payment_datetime"), "month").alias("month"), "payment_mode")
+             .agg(F.count(F.lit(1)).alias("payments"), F.countDistinct("user_id").alias("payers")))
+    # one row per month and mode: the share's denominator is a small window
+    return modes.withColumn("share", (F.col("payments") / F.sum("payments").over(Window.partitionBy("month"))).cast("double"))
+
+
 # ----------------------------------------------------------------------------- funnel
 
 
@@ -378,6 +387,15 @@ def session_attendance_rates_df(sessions: DataFrame, attendance: DataFrame) -> D
                       F.try_divide(att, rows - unk).cast("double").alias("rate"))
 
 
+def mentor_session_attendance_df(sessions: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Attendance per mentor and session type, over all records of their sessions together."""
+    counts = session_attendance_rates_df(sessions, attendance).select("session_id", "attendance_rows", "attended", "unknown")
+    return (sessions.select("session_id", "mentor_id", "session_type").join(counts, "session_id")
+            .groupBy("mentor_id", "session_type")
+            .agg(F.count(F.lit(1)).alias("sessions"), *[F.sum(c).alias(c) for c in ("attendance_rows", "attended", "unknown")])
+            .withColumn("rate", F.try_divide(F.col("attended"), F.col("attendance_rows") - F.col("unknown")).cast("double")))
+
+
 def churn_signals_df(fact_payments: DataFrame, refunds: DataFrame, attendance: DataFrame) -> DataFrame:
     """Refund bands of paying users with their attendance before the first refund."""
     facts = fact_payments.where(F.col("user_id").isNotNull())
@@ -658,6 +676,11 @@ def payment_failures(spark: SparkSession, root: str) -> DataFrame:
     return payment_failures_df(inputs.payments(spark, root))
 
 
+def payment_mode_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month share of payment modes among successful payments."""
+    return payment_mode_adoption_df(inputs.payments(spark, root))
+
+
 def counselor_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Counselors ranked by the share of called users who then paid."""
     return counselor_conversion_df(_s(spark, root, "calls"), inputs.payments(spark, root))
@@ -697,6 +720,11 @@ def session_attendance_rates(spark: SparkSession, root: str) -> DataFrame:
                                        _s(spark, root, "session_attendance"))
 
 
+def mentor_session_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance per mentor and session type, to see whose sessions users skip."""
+    return mentor_session_attendance_df(_s(spark, root, "sessions"), _s(spark, root, "session_attendance"))
+
+
 def churn_signals(spark: SparkSession, root: str) -> DataFrame:
     """Refund bands of paying users and their attendance before the first refund."""
     return churn_signals_df(fact_payments(spark, root), _s(spark, root, "refunds"),

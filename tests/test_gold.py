@@ -14,7 +14,7 @@ EXACT = ["fact_payments", "fact_activities", "dim_users_scd2", "dim_counselors_s
          "churn_signals", "touches_before_payment", "touch_attribution",
          "payment_retry_outcomes", "campaign_activity_daily", "top_active_users",
          "user_360_profile", "user_journey_timeline", "refund_reasons", "refund_lag_report", "counselor_load_balance",
-         "lead_response_time", "campaign_cohort_retention"]
+         "lead_response_time", "campaign_cohort_retention", "payment_mode_adoption", "mentor_session_attendance"]
 
 
 @pytest.mark.parametrize("name", EXACT)
