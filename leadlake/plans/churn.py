@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.operators.models import fit
 from leadlake.plans import gold, inputs
 
 #: Refunded share of paid amount above which a user counts as churned.
@@ -96,7 +97,7 @@ def train_and_score(features: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     train = features.where(F.col("known") & ~F.col("in_holdout"))
-    model = pipeline.fit(train)
+    model = fit(pipeline, train)
     scored = model.transform(features)
     scored = scored.select("user_id", "known", F.col("label").cast("int").alias("churned"), "in_holdout",
                            vector_to_array("probability")[1].alias("risk_score"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.columns import ntz_literal
+from leadlake.operators.models import fit
 from leadlake.session import checkpoint_root
 from leadlake.sources.landed import read_table
 from leadlake.spec import RUN_TS
@@ -72,11 +73,11 @@ def score_leads(past: DataFrame, leads: DataFrame) -> DataFrame:
     share, lost = past.agg(F.avg(F.col("won").cast("double")), F.min(F.col("won").cast("int"))).first()
     if not share or lost:
         return leads.select("opportunity_id", "won", F.lit(0.5 if share is None else share).alias("score"))
-    model = Pipeline(stages=[
+    model = fit(Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-    ]).fit(past.withColumn("label", F.col("won").cast("double")))
+    ]), past.withColumn("label", F.col("won").cast("double")))
     return model.transform(leads).select("opportunity_id", "won", vector_to_array("probability")[1].alias("score"))
 
 

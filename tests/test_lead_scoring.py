@@ -1,9 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from leadlake.plans.churn import roc_auc
-from leadlake.plans.lead_scoring import lead_features, lead_win_model, score_leads
+from leadlake.plans.lead_scoring import FEATURES, lead_features, lead_win_model, score_leads
 
 NOW = dt.datetime(2025, 6, 1)
 
@@ -42,3 +43,13 @@ def test_later_events_do_not_count(spark):
 def test_without_both_outcomes_all_leads_are_equal(spark):
     past = spark.createDataFrame([(1, False)], "opportunity_id long, won boolean")
     assert score_leads(past, past).first().score == 0.0 and score_leads(past.limit(0), past).first().score == 0.5
+
+
+def test_leads_are_scored_in_a_session_with_observed_queries(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    leads = spark.range(40).select(F.col("id").alias("opportunity_id"), (F.col("id") % 2 == 0).alias("won"),
+                                   *[(F.col("id") % 2 + F.col("id") / 100).alias(c) for c in FEATURES])
+    scores = {r.won: r.score for r in score_leads(leads, leads).collect()}
+    assert scores[False] < 0.5 < scores[True]
