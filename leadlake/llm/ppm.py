@@ -6,6 +6,9 @@ import numpy as np
 
 #: Bytes of context.
 ORDER = 3
+#: Stands for the place of a context that the table leaves out.
+RARE = -1
+NONE = np.zeros(0, np.int64)
 
 
 class ByteContexts:
@@ -16,25 +19,32 @@ class ByteContexts:
     as likely as the number of different bytes seen there) to the next shorter one, where
     the bytes already ruled out are excluded; below the empty context the remaining
     byte values are equally likely.
+
+    Contexts of three bytes may be left out of the table as ``rare``. :meth:`follow` then predicts after them.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        """``codes`` holds four bytes each as one number, the first in its highest bits."""
-        parts = np.stack([(codes >> shift) & 255 for shift in (24, 16, 8, 0)], axis=1).astype(np.int64)
-        seen = np.unique(parts)
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, rare: np.ndarray = NONE, rest: np.ndarray = NONE,
+                 rest_counts: np.ndarray = NONE):
+        """``codes`` holds four bytes each as one number, the first in its highest bits.
+
+        ``rare`` are the three bytes of each context left out, ``rest`` the last three bytes of the runs that begin with one.
+        """
+        parts, rare, shorter_runs = _bytes(codes, 4), _bytes(rare, 3), _bytes(rest, 3)
+        seen = np.unique(np.concatenate((parts.ravel(), rare.ravel(), shorter_runs.ravel())))
         self.other = len(seen)  # the class of bytes never seen
         self.classes = np.full(256, self.other, np.int64)
         self.classes[seen] = np.arange(len(seen))
         parts, width = self.classes[parts], self.other + 1
+        shorter_runs = np.concatenate((parts[:, 1:], self.classes[shorter_runs]))
         powers = width ** np.arange(ORDER)[::-1]
         tables, self.node = [], np.zeros(width ** ORDER, np.int32)
-        shorter = np.zeros((1, self.other))  # counts in each context that is one byte shorter
         chain: list[tuple[np.ndarray, np.ndarray]] = []
         for order in range(ORDER + 1):
-            context = parts[:, ORDER - order:ORDER] @ powers[ORDER - order:]
+            runs, n = (parts, counts) if order == ORDER else (shorter_runs, np.concatenate((counts, rest_counts)))
+            context = runs[:, -1 - order:-1] @ powers[ORDER - order:]
             names, rows = np.unique(context, return_inverse=True)
             shorter = np.zeros((len(names), self.other), np.float32)
-            np.add.at(shorter, (rows, parts[:, ORDER]), counts)
+            np.add.at(shorter, (rows, runs[:, -1]), n)
             chain.insert(0, (names, shorter))
             start = sum(map(len, tables))
             tables.append(self._logs(names, chain, width))
@@ -43,7 +53,9 @@ class ByteContexts:
             lookup[names] = start + np.arange(len(names))
             every = self.node.reshape(-1, size)
             every[:, names] = lookup[names]
-        self.logs = np.concatenate(tables) if len(codes) else np.full((1, 1), -np.log10(256), np.float32)
+        self.logs = np.concatenate(tables) if len(seen) else np.full((1, 1), -np.log10(256), np.float32)
+        self.chain = chain[1:] if len(rare) else []
+        self.node[self.classes[rare] @ powers] = RARE
 
     def _logs(self, names: np.ndarray, chain: list[tuple[np.ndarray, np.ndarray]], width: int) -> np.ndarray:
         """Log probabilities of all byte classes in the contexts ``names``, shorter ones by escape."""
@@ -70,16 +82,41 @@ class ByteContexts:
             out[at:at + 4096] = made
         return out
 
-    def log10(self, data: bytes) -> float:
-        """Log probability of the bytes, each given those before it."""
-        total, width = 0.0, self.other + 1
+    def follow(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log probability of the last of each four bytes, given all that has followed the rare contexts among ``codes``.
+
+        A count of 0 stands for a run that is only asked for.
+        """
+        parts, width = self.classes[_bytes(codes, 4)], self.other + 1
+        names, rows = np.unique(parts[:, :ORDER] @ width ** np.arange(ORDER)[::-1], return_inverse=True)
+        own, some = np.zeros((len(names), self.other), np.float32), counts > 0
+        np.add.at(own, (rows[some], parts[some, ORDER]), counts[some])
+        return self._logs(names, [(names, own), *self.chain], width)[rows, parts[:, ORDER]]
+
+    def log10(self, data: bytes) -> tuple[float, np.ndarray]:
+        """Log probability of the bytes, each given those before it, and the runs of four that end after a rare context.
+
+        The last bytes of those runs aren't part of the sum.
+        """
+        total, width, left = 0.0, self.other + 1, []
         for at in range(0, len(data), 1 << 20):
             part = self.classes[np.frombuffer(data[max(0, at - ORDER):at + (1 << 20)], np.uint8)]
             new = min(len(data) - at, 1 << 20)
             part = np.concatenate((np.full(ORDER + new - len(part), self.other), part))
             context = (part[:new] * width + part[1:new + 1]) * width + part[2:new + 2]
-            total += float(self.logs[self.node[context], part[ORDER:]].sum(dtype=np.float64))
-        return total
+            node = self.node[context]
+            logs = self.logs[node, part[ORDER:]]
+            if len(rare := np.flatnonzero(node == RARE)):
+                logs[rare] = 0
+                raw = np.frombuffer(data, np.uint8)
+                left.append(sum(raw[rare + at - back].astype(np.int64) << 8 * back for back in range(ORDER + 1)))
+            total += float(logs.sum(dtype=np.float64))
+        return total, np.concatenate(left) if left else NONE
+
+
+def _bytes(codes: np.ndarray, size: int) -> np.ndarray:
+    """The bytes of each number, the highest first."""
+    return np.stack([(codes >> 8 * back) & 255 for back in reversed(range(size))], axis=1).astype(np.int64)
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from leadlake.session import work_root
 
 #: Words sent to every task; all others are looked up with a join.
 FREQUENT = 150_000
-#: Runs of four bytes that the trie keeps, the most frequent ones.
-CONTEXTS = 1_500_000
+#: Contexts of three bytes sent to every task, the most frequent ones; all others are looked up with a join.
+CONTEXTS = 100_000
 #: Different words or byte runs that a task counts before it hands them on.
 COUNTED = 400_000
 
@@ -60,6 +61,38 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int64))], ["code", "n"])
 
 
+def _byte_contexts(runs: DataFrame) -> tuple[ByteContexts, DataFrame | None]:
+    """A model with the most frequent contexts of ``runs``, and the runs of all others (None without any).
+
+    There are at most 256 ** 3 contexts and runs of three bytes, however long the texts.
+    """
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("n"))
+    kept = contexts.orderBy(F.desc("n"), "context").limit(CONTEXTS).select("context").toArrow()
+    frequent = F.broadcast(runs.sparkSession.createDataFrame(kept))
+    near, others = (runs.join(frequent, "context", how) for how in ("left_semi", "left_anti"))
+    table = near.select("code", "n").toArrow()
+    rare = others.select("context").distinct().toArrow()["context"].to_numpy()
+    rest = others.groupBy(F.col("code").bitwiseAND((1 << 24) - 1).alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    model = ByteContexts(table["code"].to_numpy(), table["n"].to_numpy(), rare, rest["code"].to_numpy(), rest["n"].to_numpy())
+    return model, others if len(rare) else None
+
+
+def _follow(asked: DataFrame, runs: DataFrame, shared: Broadcast) -> DataFrame:
+    """The log probability of the last byte of each ``code`` asked for, from the ``runs`` of its context."""
+    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value[1]
+        for batch in batches:
+            found = batch.column(0).flatten()
+            codes, counts = (found.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+            wanted = counts == 0
+            yield pa.RecordBatch.from_arrays([pa.array(codes[wanted]), pa.array(model.follow(codes, counts)[wanted].astype(float))], ["code", "log"])
+
+    codes = asked.select("code").distinct().select("code", F.lit(0).cast("long").alias("n"), F.shiftright("code", 8).alias("context"))
+    # at most 256 runs of each kind in a context
+    whole = codes.unionByName(runs).groupBy("context").agg(F.collect_list(F.struct("code", "n")).alias("runs"))
+    return whole.where(F.exists("runs", lambda r: r["n"] == 0)).select("runs").mapInArrow(logs, "code long, log double")
+
+
 def score(docs: DataFrame, learned: Column) -> DataFrame:
     """Score every document's whole text by what the rows for which ``learned`` is true contain.
 
@@ -83,9 +116,9 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     logs = {bytes(r.word): math.log10(r.n + 0.5) for r in frequent}
     del frequent
-    runs = (lesson.mapInArrow(_count_bytes, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "code").limit(CONTEXTS).toArrow())
-    contexts = ByteContexts(runs["code"].to_numpy(), runs["n"].to_numpy())
+    lesson.mapInArrow(_count_bytes, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs").withColumn("context", F.shiftright("code", 8))
+    contexts, rare_runs = _byte_contexts(runs)
     shared = spark.sparkContext.broadcast((logs, contexts))
 
     def start():
@@ -97,16 +130,21 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
             found = list(map(known.get, words))
             missing = [f is None for f in found]
             rare = list(compress(words, missing))
+            score, left = model.log10(text.encode())
             return (draw.getrandbits(63), len(words) + 1, len(words) - len(rare), math.fsum(f for f in found if f is not None),
-                    rare, model.log10(text.encode()))
+                    rare, score, left)
 
         return lambda texts: list(zip(*map(one, texts)))
 
-    first = "row long, n_tokens long, n_frequent long, logs double, rare array<binary>, score double"
+    first = "row long, n_tokens long, n_frequent long, logs double, rare array<binary>, score double, runs array<long>"
     map_texts(docs, first, start, keep=("doc_id", "learned")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     rare = (texts.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - math.log10(0.5)).alias("more")))
+    if rare_runs is not None:
+        asked = texts.select("row", F.explode("runs").alias("code"))
+        bytes_sum = asked.join(_follow(asked, rare_runs, shared), "code").groupBy("row").agg(F.sum("log").alias("bytes"))
+        texts = texts.join(bytes_sum, "row", "left").withColumn("score", F.col("score") + F.coalesce("bytes", F.lit(0.0)))
     end = math.log10(ends + 0.5)
     logs_sum = (F.col("logs") + F.coalesce("more", F.lit(0.0)) + end
                 + (F.col("n_tokens") - 1 - F.col("n_frequent")) * math.log10(0.5))

@@ -91,8 +91,8 @@ def test_byte_contexts_follow_their_definition():
 
     for text in (b"abra cab", b"zebra", b"", b"\xc3\xa9a", b"aaaaaaa bad cadabra"):
         want = sum(math.log10(one(text[max(0, i - 3):i], text[i])) for i in range(len(text)))
-        assert model.log10(text) == pytest.approx(want, abs=1e-4)
-    assert sum(10 ** model.log10(b"abra" + bytes([b])) for b in range(256)) == pytest.approx(10 ** model.log10(b"abra"), rel=1e-4)
+        assert model.log10(text)[0] == pytest.approx(want, abs=1e-4)
+    assert sum(10 ** model.log10(b"abra" + bytes([b]))[0] for b in range(256)) == pytest.approx(10 ** model.log10(b"abra")[0], rel=1e-4)
 
 
 @pytest.mark.parametrize("frequent", [2, 1000])
@@ -109,3 +109,15 @@ def test_corpus_scores_by_hand(documents, monkeypatch, frequent):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(count[w] > 0 for w in tokens), total)
         assert r.base_score == pytest.approx(want) and (r.score < 0) == bool(t)
     assert scoring.score(documents(["a"]).limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("kept", [0, 3])
+def test_rare_byte_contexts_count_in_full(documents, monkeypatch, kept):
+    texts = ["abracadabra abracadabra", "cab bad", "é", "zebra abrak", "abra!", "", None]
+
+    def scores():
+        return [r.score for r in scoring.score(documents(texts), F.col("doc_id") < 3).orderBy("doc_id").collect()]
+
+    whole = scores()
+    monkeypatch.setattr(scoring, "CONTEXTS", kept)
+    assert scores() == pytest.approx(whole, abs=1e-4)
