@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.columns import normalize_email, proper_name, restrict_domain, to_id, to_local
 from leadlake.operators.history import as_of, observations, scd2, scd2_after_each
+from leadlake.operators.merge import upsert_latest
 from leadlake.plans import feeds, silver
 from leadlake.plans.extract import extract_cursor_tables_job, read_log
 from leadlake.sinks.delivery import deliver
@@ -271,3 +272,10 @@ def test_unknown_feed_fields_become_text_columns(spark):
     assert feeds.extra_fields(lines, "payments") == ["x1", "x2"]
     row = feeds.payment_files(lines, extras=["x1", "x2"]).first()
     assert (row.x1, row.x2) == ("5", "y")
+
+
+def test_many_changed_keys_are_not_broadcast(spark, capsys):
+    rows = spark.range(250_000).select("id", F.lit(1).alias("version"))
+    upsert_latest(rows, rows, "id", [F.col("version").desc()]).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Broadcast" not in plan
