@@ -86,13 +86,13 @@ def catch_up(spark: SparkSession, sources: dict[str, DataFrame], history: dict[s
 
 def _land(rows: DataFrame, path: str, at: _dt.datetime, cursor: str | None) -> dict:
     """Write ``rows`` as one run and count them on the way; without rows there is no run."""
-    if rows.isEmpty():
-        return {"selected": 0, "missed": 0, "highest": None}
     written, run = Observation(), str(uuid.uuid4())
     highest = F.max(F.when(F.col("_selected"), F.col(cursor))).cast("string") if cursor else F.lit(None).cast("string")
     counted = rows.withColumns({RUN_ID: F.lit(run), RUN_TS: ntz_literal(at)}).observe(
         written, F.count_if("_selected").alias("selected"), F.count_if(~F.col("_selected")).alias("missed"),
         highest.alias("highest"))
-    write_runs(counted.drop("_selected"), path)
-    complete_runs(rows.sparkSession, path, [(run, at)])
-    return {**written.get, "run_id": run}
+    write_runs(counted.drop("_selected"), path, gather=False)
+    found = written.get
+    if found["selected"] or found["missed"]:
+        complete_runs(rows.sparkSession, path, [(run, at)])
+    return {**found, "run_id": run}

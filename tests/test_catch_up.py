@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from leadlake.plans.catch_up import catch_up
 from leadlake.plans.extract import current_watermarks, read_log
 from leadlake.sources.bronze import read_runs
@@ -39,3 +41,16 @@ def test_lands_selected_and_missed_rows_and_goes_on_after_a_failure(spark, scrat
         "leads": at(5), "quiet": at(0), "never_logged": at(5)}
     assert after.where("table_name = 'leads' AND is_latest").count() == 1
     assert read_runs(spark, f"{scratch}/bronze/etl_control", {}).count() == 5
+
+
+def test_each_source_row_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(key):
+        read.add(1)
+        return True
+
+    source = spark.createDataFrame([(i, "lead", at(i)) for i in range(20)], COLUMNS).where(counted("id"))
+    report, errors = catch_up(spark, {"leads": source}, {}, {"leads": "id"}, f"{scratch}/control", f"{scratch}/bronze", spark.createDataFrame([], LOG))
+    assert not errors and report.first().selected == 20 and read.value == 20
