@@ -8,7 +8,7 @@ from leadlake.functions.columns import normalize_email, proper_name, restrict_do
 from leadlake.operators.history import as_of, observations, scd2, scd2_after_each
 from leadlake.operators.merge import upsert_latest
 from leadlake.plans import feeds, silver
-from leadlake.plans.extract import extract_cursor_tables_job, read_log
+from leadlake.plans.extract import extract_cursor_tables_job, extract_full_tables_job, read_log
 from leadlake.sinks.delivery import deliver
 from leadlake.sources.jdbc import changed_since
 from leadlake.spec import ACTIVITY_TYPES, ENTITIES
@@ -279,3 +279,20 @@ def test_many_changed_keys_are_not_broadcast(spark, capsys):
     upsert_latest(rows, rows, "id", [F.col("version").desc()]).explain()
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan and "Broadcast" not in plan
+
+
+def test_extraction_reads_each_source_row_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(key):
+        read.add(1)
+        return True
+
+    source = spark.range(20).select("id", F.lit(dt.datetime(2025, 5, 1)).cast("timestamp_ntz").alias("updated_at"))
+    source = source.where(counted("id"))
+    assert extract_full_tables_job(spark, {"calls": source, "refunds": source.limit(0)}, f"{scratch}/full") == ({"calls": 20, "refunds": 0}, {})
+    assert read.value == 20
+    log = spark.createDataFrame([], "table_name string, last_watermark timestamp_ntz, is_latest boolean, run_id string, run_timestamp timestamp_ntz")
+    selected, errors = extract_cursor_tables_job(spark, {"users": source}, f"{scratch}/control", f"{scratch}/bronze", log)
+    assert list(selected) == ["users"] and not errors and read.value == 40
