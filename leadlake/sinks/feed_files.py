@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.sinks.objects import write_objects
+
 _KEY_PARTS = r"^([^/]+)/year=([^/]+)/month=([^/]+)/day=([^/]+)/hour=([^/]+)/"
 
 
@@ -13,17 +18,33 @@ def _key_folders(key):
             for i, name in enumerate(("entity", "year", "month", "day", "hour"))}
 
 
+#: Characters that can't stand in the name of a partition folder; Spark reads them back from ``%`` and their code.
+_ESCAPED = "%" + "".join(map(chr, range(1, 32))) + "\"#'*/:=?\\\x7f{[]^"
+
+
+def _folder(name: str, value: Column) -> Column:
+    """The folder ``name=value`` of a partition, as Spark names it."""
+    escaped = reduce(lambda v, c: F.replace(v, F.lit(c), F.lit(f"%{ord(c):02X}")), _ESCAPED, value)
+    odd = value.rlike(f"[{re.escape(_ESCAPED)}]")
+    return F.concat(F.lit(f"{name}="), F.when(F.coalesce(value, F.lit("")) == "", "__HIVE_DEFAULT_PARTITION__")
+                    .when(odd, escaped).otherwise(value))
+
+
+def _write(rows: DataFrame, folders: dict[str, Column], root: str) -> None:
+    """Write the rows of each combination of ``folders`` as one file below ``root``, replacing an earlier one."""
+    key = F.concat_ws("/", *[_folder(n, v) for n, v in folders.items()], F.lit("rows.parquet"))
+    written = write_objects(rows.withColumn("_file", key).drop(*folders), root, "_file", "object_key")
+    written.write.format("noop").mode("overwrite").save()
+
+
 def write_file_outputs(files: DataFrame, silver_root: str) -> None:
     """Write per-file Silver rows under entity/year/month/day/hour/batch_id, mirroring
-    the delivered file's key; rewriting a file replaces only its own folder. A file's rows,
+    the delivered file's key; rewriting a file replaces only its own output. A file's rows,
     at most a delivery buffer, are brought together, so each file has one output."""
-    out = files.withColumns(_key_folders(F.col("object_key"))).repartition("object_key")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity", "year", "month", "day", "hour", "batch_id").parquet(silver_root))
+    _write(files, _key_folders(F.col("object_key")) | {"batch_id": F.col("batch_id")}, silver_root)
 
 
 def write_quarantine(bad: DataFrame, errors_root: str) -> None:
     """Write malformed lines under entity/error_type, one folder per source file."""
-    out = bad.withColumn("batch_id", F.substring_index("object_key", "/", -1))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity", "error_type", "batch_id").parquet(errors_root))
+    _write(bad, {"entity": F.col("entity"), "error_type": F.col("error_type"),
+                 "batch_id": F.substring_index("object_key", "/", -1)}, errors_root)
